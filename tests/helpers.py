@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("users", "insurance", "vehicle", "model_scores", "score_requests")
 
@@ -32,6 +31,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -41,20 +44,25 @@ def _norm(v):
     return v
 
 
-def canonical(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+def canonical(rows: list[tuple]) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def spark_rows(sdf) -> pd.DataFrame:
-    rows = sdf.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=sdf.columns)
+def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
+    return list(sdf.columns), [tuple(r) for r in sdf.collect()]
+
+
+def sql_rows(sql: str, con: duckdb.DuckDBPyConnection) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def assert_same(sdf, sql: str, con: duckdb.DuckDBPyConnection, tol: float = 1e-6) -> None:
-    got = spark_rows(sdf)
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    got_cols, got = spark_rows(sdf)
+    want_cols, want = sql_rows(sql, con)
+    assert got_cols == want_cols, (got_cols, want_cols)
     a, b = canonical(got), canonical(want)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
