@@ -157,7 +157,7 @@ def no_skill_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 NO_SKILL_BASELINE_SQL = """SELECT count(*) AS rows,
        CAST(sum(CASE WHEN response = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives,
        CASE WHEN sum(CASE WHEN response = 1 THEN 1 ELSE 0 END) > 0
-             AND sum(CASE WHEN response = 1 THEN 0 ELSE 1 END) > 0 THEN 0.5 END AS roc_auc
+             AND sum(CASE WHEN response = 1 THEN 0 ELSE 1 END) > 0 THEN 0.5::DOUBLE END AS roc_auc
 FROM insurance WHERE response IS NOT NULL"""
 
 

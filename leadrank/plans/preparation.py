@@ -181,7 +181,7 @@ ch AS (SELECT policy_sales_channel AS c, avg(response) AS m FROM l WHERE policy_
 pr AS (SELECT avg(response) AS prior FROM l)
 SELECT x.id,
        coalesce(ch.m, pr.prior) AS policy_sales_channel,
-       CASE x.vehicle_damage WHEN 'Yes' THEN 1.0 WHEN 'No' THEN 0.0 END AS vehicle_damage,
+       CASE x.vehicle_damage WHEN 'Yes' THEN 1.0::DOUBLE WHEN 'No' THEN 0.0::DOUBLE END AS vehicle_damage,
        (x.age - a0) / CASE WHEN a1 = a0 THEN 1.0 ELSE (a1 - a0)::DOUBLE END AS age,
        {', '.join(_robust_expr(c).replace(f'({c} -', f'(x.{c} -') + ' AS ' + c for c in ROBUST_COLUMNS)}
 FROM x LEFT JOIN ch ON x.policy_sales_channel = ch.c, mm, q, pr"""

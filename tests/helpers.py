@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v))
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, float):
