@@ -31,8 +31,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RADIUS_SAMPLE = 64
-TARGET_PER_CELL = 50
+RADIUS_SAMPLE = 32
+TARGET_PER_CELL = 20
+MAX_PROBES = 256
+REFINE_PROBES = 128
+REFINE_SHARE = 0.75
 
 
 def _bin(x: Column, edges: list[float]) -> Column:
@@ -54,6 +57,46 @@ def _cell(bins: list[Column], level: int, top: int) -> Column:
     return cell
 
 
+def _pow2(n: Column) -> Column:
+    return F.pow(F.lit(2.0), n).cast("long")
+
+
+def _box_probes(qr: DataFrame, feats, edges, top: int, max_cells: int, fixed_level: int | None = None) -> DataFrame:
+    """(query, level, cell) for every cell the box ``x +- radius`` touches.
+
+    The level is the finest one at which the box touches at most ``max_cells``
+    cells (level 0, one cell, always qualifies); with ``fixed_level`` only that
+    level is tried and queries whose box touches more cells get no probes.
+    """
+    d = len(feats)
+    lo = [_bin(F.col(f) - F.col("radius"), edges[f]) for f in feats]
+    hi = [_bin(F.col(f) + F.col("radius"), edges[f]) for f in feats]
+    qr = qr.withColumns({**{f"lo{j}": lo[j] for j in range(d)}, **{f"hi{j}": hi[j] for j in range(d)}})
+    levels = [fixed_level] if fixed_level is not None else list(range(top + 1))
+    choice = []
+    for l in levels:
+        s = top - l
+        size = None
+        for j in range(d):
+            span = (F.shiftright(F.col(f"hi{j}"), s) - F.shiftright(F.col(f"lo{j}"), s) + 1).cast("double")
+            size = span if size is None else size * span
+        choice.append(F.when(size <= max_cells, F.lit(l)).otherwise(F.lit(-1)))
+    qr = qr.withColumn("level", F.greatest(*choice) if len(choice) > 1 else choice[0]).where(F.col("level") >= 0)
+    shift = F.lit(top) - F.col("level")
+    cells = F.array(F.lit(0).cast("long"))
+    for j in range(d):
+        a = F.floor(F.col(f"lo{j}") / _pow2(shift)).cast("long")
+        b = F.floor(F.col(f"hi{j}") / _pow2(shift)).cast("long")
+        m = _pow2(F.col("level") * j)
+        cells = F.flatten(F.transform(cells, _extend(a, b, m)))
+    return qr.select("qid", *feats, "radius", "level", F.explode(cells).alias("cell"))
+
+
+def _extend(a: Column, b: Column, m: Column):
+    """For a partial cell id, the ids extended by every bin a..b of the next dimension."""
+    return lambda acc: F.transform(F.sequence(a, b), lambda c: acc + c * m)
+
+
 def _dist(features: Sequence[str], other: str = "r_") -> Column:
     total = None
     for f in features:
@@ -71,13 +114,14 @@ def knn_score(
     key: str = "id",
     levels: int | None = None,
     approximate: bool = False,
+    trace: dict | None = None,
 ) -> DataFrame:
     """Score each query row by the mean ``label`` of its ``k`` nearest reference rows.
 
     Rows with a null feature must be removed (or imputed) by the caller.  With
-    ``approximate`` the search stops at the radius step: neighbours are the k
-    nearest within the bounded sample of the query's own cell, which skips the
-    exact neighbourhood join.
+    ``approximate`` the search stops before the exact step: neighbours are the
+    k nearest among the references of at most ``REFINE_PROBES`` finest cells
+    around the query, which skips the exact neighbourhood join.
     """
     feats = list(features)
     d = len(feats)
@@ -118,47 +162,38 @@ def knn_score(
         .groupBy("qid").agg(F.max_by(F.struct("level", "cell"), "level").alias("h"))
         .select("qid", "h.level", "h.cell")
     )
-    # 3. radius from the sample of the home cell
+    # 3. radius from the sample of the home cell, then refined from the
+    #    references of the finest cells within half that radius
     rs = sample.select("level", "cell", "rid", "y", *[F.col(f).alias("r_" + f) for f in feats])
-    cand = home.join(q.select("qid", *feats), "qid").join(rs, ["level", "cell"])
-    cand = cand.withColumn("dist", _dist(feats))
     near = Window.partitionBy("qid").orderBy("dist", "rid")
-    firstk = cand.withColumn("__r", F.row_number().over(near)).where(F.col("__r") <= k)
-    if approximate:
-        return firstk.groupBy("qid").agg(F.avg("y").alias("score")).select(F.col("qid").alias(key), "score")
-    radius = firstk.groupBy("qid").agg(F.max("dist").alias("radius"))
-
-    # 4. exact search over the cells the radius box can touch
-    qr = q.join(radius, "qid")
-    lo = [_bin(F.col(f) - F.col("radius"), edges[f]) for f in feats]
-    hi = [_bin(F.col(f) + F.col("radius"), edges[f]) for f in feats]
-    qr = qr.withColumns({**{f"lo{j}": lo[j] for j in range(d)}, **{f"hi{j}": hi[j] for j in range(d)}})
-    fits = []
-    for l in range(top + 1):
-        s = top - l
-        ok = None
-        for j in range(d):
-            span = F.shiftright(F.col(f"hi{j}"), s) - F.shiftright(F.col(f"lo{j}"), s) <= 1
-            ok = span if ok is None else ok & span
-        fits.append(F.when(ok, F.lit(l)).otherwise(F.lit(-1)))
-    qr = qr.withColumn("level", F.greatest(*fits))
-    shift = F.lit(top) - F.col("level")
 
-    def pow2(n: Column) -> Column:
-        return F.pow(F.lit(2.0), n).cast("long")
+    def kth(cand: DataFrame) -> DataFrame:
+        ranked = cand.withColumn("dist", _dist(feats)).withColumn("__r", F.row_number().over(near))
+        return ranked.where(F.col("__r") <= k)
 
-    def cell_of(mask: Column) -> Column:
-        cell = F.lit(0).cast("long")
-        for j in range(d):
-            a = F.floor(F.col(f"lo{j}") / pow2(shift)).cast("long")
-            b = F.floor(F.col(f"hi{j}") / pow2(shift)).cast("long")
-            pick = F.when(F.shiftright(mask, j) % 2 == 1, b).otherwise(a)
-            cell = cell + pick * pow2(F.col("level") * j)
-        return cell
-
-    cells = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(2**d - 1)), cell_of))
-    probes = qr.select("qid", *feats, "radius", "level", F.explode(cells).alias("cell"))
+    firstk = kth(home.join(q.select("qid", *feats), "qid").join(rs, ["level", "cell"]))
+    r1 = firstk.groupBy("qid").agg(F.max("dist").alias("r1"))
+    qr = q.join(r1, "qid").withColumn("radius", F.col("r1") * F.lit(REFINE_SHARE))
+    probe1 = _box_probes(qr, feats, edges, top, REFINE_PROBES, fixed_level=top)
     rl = ref_levels.select("level", "cell", "rid", "y", *[F.col(f).alias("r_" + f) for f in feats])
+    refined = kth(probe1.select("qid", *feats, "level", "cell").join(rl, ["level", "cell"]))
+    if approximate:
+        # the k nearest among the references of the finest cells around the
+        # query (at most REFINE_PROBES cells); queries
+        # whose neighbourhood held fewer than k keep their home-cell answer
+        got = refined.groupBy("qid").agg(F.avg("y").alias("s2"), F.count(F.lit(1)).alias("n2"))
+        base = firstk.groupBy("qid").agg(F.avg("y").alias("s1"))
+        score = F.when(F.col("n2") >= k, F.col("s2")).otherwise(F.col("s1"))
+        return base.join(got, "qid", "left").select(F.col("qid").alias(key), score.alias("score"))
+    r2 = refined.groupBy("qid").agg(F.max("dist").alias("r2"), F.count(F.lit(1)).alias("n2"))
+    qr = q.join(r1, "qid").join(r2, "qid", "left").withColumn(
+        "radius", F.when(F.col("n2") >= k, F.least("r1", "r2")).otherwise(F.col("r1"))
+    )
+
+    # 4. exact search over the cells the radius box can touch
+    probes = _box_probes(qr, feats, edges, top, MAX_PROBES)
+    if trace is not None:
+        trace.update(qr=qr, probes=probes, home=home, counts=counts, edges=edges, top=top)
     pairs = probes.join(rl, ["level", "cell"]).withColumn("dist", _dist(feats)).where(F.col("dist") <= F.col("radius"))
     best = pairs.withColumn("__r", F.row_number().over(near)).where(F.col("__r") <= k)
     return best.groupBy("qid").agg(F.avg("y").alias("score")).select(F.col("qid").alias(key), "score")
