@@ -69,8 +69,11 @@ def feature_stage(df: DataFrame) -> DataFrame:
 
 def fit_state_rows(df: DataFrame, label: str = "response") -> list[tuple]:
     """Fit the feature state on rows with a known label; returns the state table rows."""
-    rows = with_ratios(df.where(F.col(label).isNotNull()))
     numeric = MINMAX_COLUMNS + ROBUST_COLUMNS
+    needed = [c for c in dict.fromkeys([label, *MINMAX_COLUMNS, "annual_premium", *TARGET_LABEL_COLUMNS, *TARGET_CODE_COLUMNS])
+              if c in df.columns]
+    # the fit makes several passes over the labelled rows; they are written once
+    rows = with_ratios(df.where(F.col(label).isNotNull()).select(*needed)).checkpoint(eager=True)
     stats = rows.agg(
         *[F.count(c).alias(f"n_{c}") for c in numeric],
         *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in MINMAX_COLUMNS],

@@ -96,6 +96,7 @@ def moments(df: DataFrame, columns: Sequence[str], medians: Mapping[str, float |
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Moments plus exact medians of each column."""
+    df = df.select(*columns).checkpoint(eager=True)
     q = exact_quantiles(df, columns, [0.5])
     return moments(df, columns, {c: q[c][0.5] for c in columns})
 

@@ -52,7 +52,8 @@ def exact_quantiles(
 ) -> dict[str, dict[float, float | None]]:
     """Exact linearly interpolated quantiles of each column over its non-null values."""
     cols = list(columns)
-    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    # every pass below reads the same narrow projection, so it is written once
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
     eps = 3.0 / accuracy
     sketch_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
     first = vals.agg(
