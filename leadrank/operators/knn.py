@@ -188,7 +188,7 @@ def knn_score(
     r2 = refined.groupBy("qid").agg(F.max("dist").alias("r2"), F.count(F.lit(1)).alias("n2"))
     qr = q.join(r1, "qid").join(r2, "qid", "left").withColumn(
         "radius", F.when(F.col("n2") >= k, F.least("r1", "r2")).otherwise(F.col("r1"))
-    )
+    ).select("qid", *feats, "radius").checkpoint(eager=True)
 
     # 4. exact search over the cells the radius box can touch
     probes = _box_probes(qr, feats, edges, top, MAX_PROBES)

@@ -147,7 +147,7 @@ def _report(scored: DataFrame) -> DataFrame:
 def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the five classifiers and the tuned boosted trees on one split; compare them on validation."""
     train, valid = _parts(labelled_split(spark, data_dir))
-    runs = [knn_fit_and_score(train, valid, KNN_NEIGHBOURS).withColumn("model", F.lit("knn"))]
+    runs = [knn_fit_and_score(train, valid, KNN_NEIGHBOURS).withColumn("model", F.lit("knn")).checkpoint(eager=True)]
     for name in ("logistic", "random_forest", "adaboost", "boosted_trees", "boosted_trees_tuned"):
         runs.append(fit_and_score(name, train, valid).withColumn("model", F.lit(name)).checkpoint(eager=True))
     scored = runs[0]
@@ -242,7 +242,8 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in range(CV_FOLDS):
         fit_rows = folded.where(F.col("fold") != f)
         held = folded.where(F.col("fold") == f)
-        runs.append(knn_fit_and_score(fit_rows, held, CV_NEIGHBOURS).withColumns({"model": F.lit("knn"), "fold": F.lit(f)}))
+        knn_run = knn_fit_and_score(fit_rows, held, CV_NEIGHBOURS).withColumns({"model": F.lit("knn"), "fold": F.lit(f)})
+        runs.append(knn_run.checkpoint(eager=True))
         for name in ("logistic", "random_forest", "adaboost", "boosted_trees"):
             scored = fit_and_score(name, fit_rows, held).withColumns({"model": F.lit(name), "fold": F.lit(f)})
             runs.append(scored.checkpoint(eager=True))
