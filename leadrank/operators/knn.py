@@ -61,17 +61,20 @@ def _pow2(n: Column) -> Column:
     return F.pow(F.lit(2.0), n).cast("long")
 
 
-def _box_probes(qr: DataFrame, feats, edges, top: int, max_cells: int, fixed_level: int | None = None) -> DataFrame:
-    """(query, level, cell) for every cell the box ``x +- radius`` touches.
+def _box_probes(qr: DataFrame, feats, grid, edges, top: int, max_cells: int, fixed_level: int | None = None) -> DataFrame:
+    """(query, level, cell) for every cell the box ``x +- radius`` touches in the grid dimensions.
 
     The level is the finest one at which the box touches at most ``max_cells``
     cells (level 0, one cell, always qualifies); with ``fixed_level`` only that
     level is tried and queries whose box touches more cells get no probes.
     """
-    d = len(feats)
-    lo = [_bin(F.col(f) - F.col("radius"), edges[f]) for f in feats]
-    hi = [_bin(F.col(f) + F.col("radius"), edges[f]) for f in feats]
+    d = len(grid)
+    lo = [_bin(F.col(f) - F.col("radius"), edges[f]) for f in grid]
+    hi = [_bin(F.col(f) + F.col("radius"), edges[f]) for f in grid]
+    # the bin columns are written once, so the level and cell expressions below
+    # refer to them instead of repeating every edge comparison
     qr = qr.withColumns({**{f"lo{j}": lo[j] for j in range(d)}, **{f"hi{j}": hi[j] for j in range(d)}})
+    qr = qr.checkpoint(eager=True)
     levels = [fixed_level] if fixed_level is not None else list(range(top + 1))
     choice = []
     for l in levels:
@@ -105,6 +108,60 @@ def _dist(features: Sequence[str], other: str = "r_") -> Column:
     return F.sqrt(total)
 
 
+def _levels(n_ref: int, dims: int) -> int:
+    return max(1, min(8, round(math.log2(max(n_ref / TARGET_PER_CELL, 2)) / dims)))
+
+
+class _Grid:
+    """Quantile bin edges of the grid dimensions and every reference's cell at every level."""
+
+    def __init__(self, ref: DataFrame, feats, grid, top: int):
+        self.feats, self.grid, self.top = list(feats), list(grid), top
+        n_edges = 2**top - 1
+        probs = [i / (n_edges + 1) for i in range(1, n_edges + 1)]
+        qs = ref.agg(*[F.percentile_approx(f, probs, 10000).alias(f) for f in self.grid]).first()
+        self.edges = {f: sorted(set(qs[f] or [])) for f in self.grid}
+        bins = [_bin(F.col(f), self.edges[f]) for f in self.grid]
+        levels = F.array(*[F.struct(F.lit(l).alias("level"), _cell(bins, l, top).alias("cell")) for l in range(top + 1)])
+        self.ref_levels = (
+            ref.select("rid", *self.feats, "y", F.explode(levels).alias("c"))
+            .select("rid", *self.feats, "y", "c.level", "c.cell")
+            .checkpoint(eager=True)
+        )
+        self.counts = self.ref_levels.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("refs"))
+        sample_rank = Window.partitionBy("level", "cell").orderBy(F.xxhash64("rid"), "rid")
+        self.sample = (
+            self.ref_levels.withColumn("__s", F.row_number().over(sample_rank))
+            .where(F.col("__s") <= RADIUS_SAMPLE)
+            .drop("__s")
+        )
+
+    def query_levels(self, q: DataFrame) -> DataFrame:
+        bins = [_bin(F.col(f), self.edges[f]) for f in self.grid]
+        levels = F.array(*[F.struct(F.lit(l).alias("level"), _cell(bins, l, self.top).alias("cell")) for l in range(self.top + 1)])
+        return q.select("qid", F.explode(levels).alias("c")).select("qid", "c.level", "c.cell")
+
+    def renamed(self, df: DataFrame) -> DataFrame:
+        return df.select("level", "cell", "rid", "y", *[F.col(f).alias("r_" + f) for f in self.feats])
+
+
+def _nearest(cand: DataFrame, feats, k: int) -> DataFrame:
+    near = Window.partitionBy("qid").orderBy("dist", "rid")
+    ranked = cand.withColumn("dist", _dist(feats)).withColumn("__r", F.row_number().over(near))
+    return ranked.where(F.col("__r") <= k)
+
+
+def _home_radius(grid: _Grid, q: DataFrame, k: int) -> DataFrame:
+    """Per query, the k-th distance among the sample of its finest cell holding at least k references."""
+    home = (
+        grid.query_levels(q).join(grid.counts, ["level", "cell"]).where(F.col("refs") >= k)
+        .groupBy("qid").agg(F.max_by(F.struct("level", "cell"), "level").alias("h"))
+        .select("qid", "h.level", "h.cell")
+    )
+    firstk = _nearest(home.join(q, "qid").join(grid.renamed(grid.sample), ["level", "cell"]), grid.feats, k)
+    return firstk
+
+
 def knn_score(
     reference: DataFrame,
     queries: DataFrame,
@@ -114,73 +171,50 @@ def knn_score(
     key: str = "id",
     levels: int | None = None,
     approximate: bool = False,
+    grid_features: Sequence[str] | None = None,
     trace: dict | None = None,
 ) -> DataFrame:
     """Score each query row by the mean ``label`` of its ``k`` nearest reference rows.
 
-    Rows with a null feature must be removed (or imputed) by the caller.  With
-    ``approximate`` the search stops before the exact step: neighbours are the
-    k nearest among the references of at most ``REFINE_PROBES`` finest cells
-    around the query, which skips the exact neighbourhood join.
+    Rows with a null feature must be removed (or imputed) by the caller.  The
+    grid uses ``grid_features`` (by default, the dimensions whose spread is at
+    least four typical neighbour distances, measured by a first pass on all
+    dimensions); distances always use every feature.  With ``approximate`` the
+    search stops before the exact step: neighbours are the k nearest among the
+    references of at most ``REFINE_PROBES`` finest cells around the query.
     """
     feats = list(features)
-    d = len(feats)
     ref = reference.select(F.col(key).alias("rid"), *[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("y"))
     # 1. at most k references per exact location
     loc = Window.partitionBy(*feats).orderBy("rid")
-    ref = ref.withColumn("__n", F.row_number().over(loc)).where(F.col("__n") <= k).drop("__n")
+    ref = ref.withColumn("__n", F.row_number().over(loc)).where(F.col("__n") <= k).drop("__n").checkpoint(eager=True)
+    q = queries.select(F.col(key).alias("qid"), *[F.col(f).cast("double").alias(f) for f in feats]).checkpoint(eager=True)
     n_ref = ref.count()
-    if levels is None:
-        levels = max(1, min(8, round(math.log2(max(n_ref / TARGET_PER_CELL, 2)) / d)))
-    top = int(levels)
-    n_edges = 2**top - 1
-    probs = [i / (n_edges + 1) for i in range(1, n_edges + 1)]
-    qs = ref.agg(*[F.percentile_approx(f, probs, 10000).alias(f) for f in feats]).first()
-    edges = {f: sorted(set(qs[f] or [])) for f in feats}
-
-    def finest(df: DataFrame, prefix: str = "") -> list[Column]:
-        return [_bin(F.col(prefix + f), edges[f]) for f in feats]
-
-    ref = ref.withColumns({f"b{j}": b for j, b in enumerate(finest(ref))})
-    rbins = [F.col(f"b{j}") for j in range(d)]
-    ref_levels = ref.select(
-        "rid", *feats, "y", F.explode(F.array(*[F.struct(F.lit(l).alias("level"), _cell(rbins, l, top).alias("cell")) for l in range(top + 1)])).alias("c")
-    ).select("rid", *feats, "y", "c.level", "c.cell")
-    ref_levels = ref_levels.checkpoint(eager=True)
-    counts = ref_levels.groupBy("level", "cell").agg(F.count(F.lit(1)).alias("refs"))
-    sample_rank = Window.partitionBy("level", "cell").orderBy(F.xxhash64("rid"), "rid")
-    sample = ref_levels.withColumn("__s", F.row_number().over(sample_rank)).where(F.col("__s") <= RADIUS_SAMPLE).drop("__s")
-
-    q = queries.select(F.col(key).alias("qid"), *[F.col(f).cast("double").alias(f) for f in feats])
-    q = q.withColumns({f"b{j}": b for j, b in enumerate(finest(q))}).checkpoint(eager=True)
-    qbins = [F.col(f"b{j}") for j in range(d)]
-    q_levels = q.select(
-        "qid", F.explode(F.array(*[F.struct(F.lit(l).alias("level"), _cell(qbins, l, top).alias("cell")) for l in range(top + 1)])).alias("c")
-    ).select("qid", "c.level", "c.cell")
-    home = (
-        q_levels.join(counts, ["level", "cell"]).where(F.col("refs") >= k)
-        .groupBy("qid").agg(F.max_by(F.struct("level", "cell"), "level").alias("h"))
-        .select("qid", "h.level", "h.cell")
-    )
-    # 3. radius from the sample of the home cell, then refined from the
-    #    references of the finest cells within half that radius
-    rs = sample.select("level", "cell", "rid", "y", *[F.col(f).alias("r_" + f) for f in feats])
-    near = Window.partitionBy("qid").orderBy("dist", "rid")
 
-    def kth(cand: DataFrame) -> DataFrame:
-        ranked = cand.withColumn("dist", _dist(feats)).withColumn("__r", F.row_number().over(near))
-        return ranked.where(F.col("__r") <= k)
+    if grid_features is None and len(feats) > 1:
+        pilot = _Grid(ref, feats, feats, levels or _levels(n_ref, len(feats)))
+        r1 = _home_radius(pilot, q, k).groupBy("qid").agg(F.max("dist").alias("r1"))
+        typical = r1.agg(F.percentile_approx("r1", 0.5, 1000)).first()[0]
+        spread = ref.agg(*[F.percentile_approx(f, [0.05, 0.95], 1000).alias(f) for f in feats]).first()
+        wide = [f for f in feats if typical is not None and spread[f] and spread[f][1] - spread[f][0] >= 2 * typical]
+        grid_features = wide or [max(feats, key=lambda f: (spread[f][1] - spread[f][0]) if spread[f] else 0)]
+    gfeats = list(grid_features or feats)
+    top = int(levels or _levels(n_ref, len(gfeats)))
+    grid = _Grid(ref, feats, gfeats, top)
 
-    firstk = kth(home.join(q.select("qid", *feats), "qid").join(rs, ["level", "cell"]))
+    # 3. radius from the sample of the home cell, then refined from the
+    #    references of the finest cells within part of that radius
+    firstk = _home_radius(grid, q, k).checkpoint(eager=True)
     r1 = firstk.groupBy("qid").agg(F.max("dist").alias("r1"))
     qr = q.join(r1, "qid").withColumn("radius", F.col("r1") * F.lit(REFINE_SHARE))
-    probe1 = _box_probes(qr, feats, edges, top, REFINE_PROBES, fixed_level=top)
-    rl = ref_levels.select("level", "cell", "rid", "y", *[F.col(f).alias("r_" + f) for f in feats])
-    refined = kth(probe1.select("qid", *feats, "level", "cell").join(rl, ["level", "cell"]))
+    probe1 = _box_probes(qr, feats, gfeats, grid.edges, top, REFINE_PROBES, fixed_level=top)
+    rl = grid.renamed(grid.ref_levels)
+    refined = _nearest(probe1.select("qid", *feats, "level", "cell").join(rl, ["level", "cell"]), feats, k)
+    refined = refined.checkpoint(eager=True)
     if approximate:
         # the k nearest among the references of the finest cells around the
-        # query (at most REFINE_PROBES cells); queries
-        # whose neighbourhood held fewer than k keep their home-cell answer
+        # query (at most REFINE_PROBES cells); queries whose neighbourhood held
+        # fewer than k keep their home-cell answer
         got = refined.groupBy("qid").agg(F.avg("y").alias("s2"), F.count(F.lit(1)).alias("n2"))
         base = firstk.groupBy("qid").agg(F.avg("y").alias("s1"))
         score = F.when(F.col("n2") >= k, F.col("s2")).otherwise(F.col("s1"))
@@ -191,10 +225,10 @@ def knn_score(
     ).select("qid", *feats, "radius").checkpoint(eager=True)
 
     # 4. exact search over the cells the radius box can touch
-    probes = _box_probes(qr, feats, edges, top, MAX_PROBES)
+    probes = _box_probes(qr, feats, gfeats, grid.edges, top, MAX_PROBES)
     if trace is not None:
-        trace.update(qr=qr, probes=probes, home=home, counts=counts, edges=edges, top=top)
+        trace.update(qr=qr, probes=probes, counts=grid.counts, edges=grid.edges, top=top, grid=gfeats)
     pairs = probes.join(rl, ["level", "cell"]).withColumn("dist", _dist(feats)).where(F.col("dist") <= F.col("radius"))
+    near = Window.partitionBy("qid").orderBy("dist", "rid")
     best = pairs.withColumn("__r", F.row_number().over(near)).where(F.col("__r") <= k)
     return best.groupBy("qid").agg(F.avg("y").alias("score")).select(F.col("qid").alias(key), "score")
-
