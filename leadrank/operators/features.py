@@ -230,7 +230,7 @@ class _StateWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
-        self.instance.state(self.sparkSession).coalesce(1).write.mode("overwrite").parquet(f"{path}/state")
+        self.instance.state(self.sparkSession).coalesce(1).write.parquet(f"{path}/state")
 
 
 class _StateReader(MLReader):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadrank.operators.customers import CUSTOMER_COLUMNS, customer_table
 from leadrank.plans.sql import CUSTOMERS_CTE
 from leadrank.sources.snapshot import read_csv_snapshot, snapshot_frame, write_csv_snapshot
-from leadrank.sources.state import output_path
+from leadrank.sources.state import output_path, write_table
 from leadrank.sources.tables import read_table
 
 
@@ -23,8 +23,7 @@ def extract_customer_table(spark: SparkSession, data_dir: str, out_dir: str | No
     """Join the three source tables into one row per users id and write it as Parquet."""
     users, insurance, vehicle = (read_table(spark, data_dir, n) for n in ("users", "insurance", "vehicle"))
     path = output_path(spark, f"customer_table/{dataset_key(data_dir)}", out_dir)
-    customer_table(users, insurance, vehicle).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*CUSTOMER_COLUMNS)
+    return write_table(customer_table(users, insurance, vehicle), path).select(*CUSTOMER_COLUMNS)
 
 
 EXTRACT_CUSTOMER_TABLE_SQL = f"WITH {CUSTOMERS_CTE} SELECT * FROM customers"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.training import load_model
 from leadrank.sources.requests import RECORD_FIELDS, incomplete, parse_records, record_elements, scored_json, with_parsed_body
-from leadrank.sources.state import output_path
+from leadrank.sources.state import output_path, write_table
 from leadrank.sources.tables import read_table
 
 FIELD_NAMES = [n for n, _ in RECORD_FIELDS]
@@ -68,7 +68,7 @@ def request_payload_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     malformed = rows.where(F.col("kind") == "malformed").select("request_id", "received_at", "body")
     bad_path = output_path(spark, f"malformed_requests/{dataset_key(data_dir)}", out_dir)
-    malformed.write.mode("overwrite").parquet(bad_path)
+    malformed.write.parquet(bad_path)
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
     out = rows.join(delivered, "request_id").join(recs, "request_id", "left")
     return out.select(
@@ -115,7 +115,7 @@ def score_json_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = read_table(spark, data_dir, "score_requests")
     rows = with_parsed_body(raw.dropDuplicates(["request_id"]))
     bad_path = output_path(spark, f"unparsable_requests/{dataset_key(data_dir)}", out_dir)
-    rows.where(F.col("kind") == "malformed").select("request_id", "received_at", "body").write.mode("overwrite").parquet(bad_path)
+    rows.where(F.col("kind") == "malformed").select("request_id", "received_at", "body").write.parquet(bad_path)
     recs = parse_records(raw).withColumns(
         {
             "gender": normalize_gender("gender"),
@@ -125,5 +125,4 @@ def score_json_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     scored = score_records(spark, data_dir, recs, out_dir)
     path = output_path(spark, f"scored_requests/{dataset_key(data_dir)}", out_dir)
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(scored, path)

@@ -9,6 +9,8 @@ source folder, so the batch, JSON and streaming scorers apply the same model.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -24,7 +26,7 @@ from leadrank.operators.models import IMPUTED, propensity_pipeline, with_label
 from leadrank.operators.ranking import rank_by_score
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.profiling import clean_customers
-from leadrank.sources.state import output_path, save_state_table
+from leadrank.sources.state import latest, output_path, output_root, register, write_table
 
 SPLIT_SEED = 7
 K = 0.3
@@ -65,29 +67,41 @@ def knn_fit_and_score(train: DataFrame, valid: DataFrame, k: int) -> DataFrame:
     return qry.select("id", "response").join(scores, "id", "left")
 
 
-def _artifact_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    return output_path(spark, f"propensity/{dataset_key(data_dir)}", out_dir)
+def _registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    return os.path.join(out_dir or output_root(spark), "propensity", dataset_key(data_dir), "registry")
 
 
 def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[PipelineModel, DataFrame, str]:
-    """Fit the deployed boosted-tree pipeline on the training part and save it with its state."""
+    """Fit the deployed boosted-tree pipeline on the training part; save it and its state in a new folder.
+
+    The folder is registered, so scoring jobs find the latest saved model.
+    """
     split = labelled_split(spark, data_dir)
     train, valid = _parts(split)
     model = propensity_pipeline("boosted_trees_tuned").fit(train)
-    root = _artifact_dir(spark, data_dir, out_dir)
-    model.write().overwrite().save(f"{root}/model")
-    save_state_table(spark, model.stages[0], root, "feature_state")
+    root = output_path(spark, f"propensity/{dataset_key(data_dir)}", out_dir)
+    model.write().save(f"{root}/model")
+    model.stages[0].state(spark).coalesce(1).write.parquet(f"{root}/feature_state")
+    register(spark, _registry(spark, data_dir, out_dir), "propensity_model", root)
     return model, valid, root
 
 
 def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
-    """The saved propensity pipeline of this data set, trained first when none is saved."""
-    root = _artifact_dir(spark, data_dir, out_dir)
-    try:
-        return PipelineModel.load(f"{root}/model")
-    except Exception:
-        train_and_save(spark, data_dir, out_dir)
-        return PipelineModel.load(f"{root}/model")
+    """The latest saved propensity pipeline of this data set, trained first when none is saved."""
+    root = latest(spark, _registry(spark, data_dir, out_dir), "propensity_model")
+    if root is not None:
+        try:
+            return PipelineModel.load(f"{root}/model")
+        except Exception:
+            root = None
+    _, _, root = train_and_save(spark, data_dir, out_dir)
+    return PipelineModel.load(f"{root}/model")
+
+
+def model_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the latest saved propensity model (training one when none exists)."""
+    load_model(spark, data_dir, out_dir)
+    return latest(spark, _registry(spark, data_dir, out_dir), "propensity_model")
 
 
 def train_propensity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,7 +175,7 @@ def campaign_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     _, valid, root = train_and_save(spark, data_dir, out_dir)
     scored = _scored(PipelineModel.load(f"{root}/model"), valid)
     ranked = rank_by_score(scored, [])
-    ranked.select("rank", "id", "score", "response", "hits").write.mode("overwrite").parquet(f"{root}/validation_ranking")
+    ranked.select("rank", "id", "score", "response", "hits").write.parquet(f"{root}/validation_ranking")
     ranked = spark.read.parquet(f"{root}/validation_ranking").withColumns(
         {"rows_total": F.count(F.lit(1)).over(_all()), "hits_total": F.sum("response").over(_all())}
     )
@@ -186,9 +200,7 @@ def score_customers_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score every customer with the saved propensity model and write the scores."""
     model = load_model(spark, data_dir, out_dir)
     scored = model.transform(clean_customers(spark, data_dir)).select("id", "score")
-    path = f"{_artifact_dir(spark, data_dir, out_dir)}/customer_scores"
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_table(scored, output_path(spark, f"customer_scores/{dataset_key(data_dir)}", out_dir))
 
 
 IMPORTANCE_FEATURES = [

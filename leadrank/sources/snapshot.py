@@ -44,7 +44,7 @@ def snapshot_frame(users: DataFrame, insurance: DataFrame, vehicle: DataFrame) -
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.options(**_CSV_OPTIONS).csv(path)
 
 
 # Marker for a quoted empty field on read: an unquoted empty field is a null,
