@@ -10,6 +10,7 @@ from leadrank.operators.features import MODEL_FEATURES, FeatureState, FeatureSta
 
 
 def test_label_variants(spark):
+    # label spellings made up for the test
     rows = [(" Female", "<1 Year", "yes"), ("MALE", " 1-2 year", "NO"), ("M", "> 2 years", " Yes"),
             ("Maybe", "2 Years", "No "), ("", None, None), (None, "1 - 2 Year", "maybe")]
     df = spark.createDataFrame(rows, "g string, a string, d string")
@@ -60,7 +61,7 @@ def test_unseen_channel_gets_prior_and_state_round_trips(spark, tmp_path):
     assert out[999]["policy_sales_channel"] == pytest.approx(model.prior())
     assert out[998]["policy_sales_channel"] == pytest.approx(model.prior())
     path = str(tmp_path / "state")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     again = FeatureStateModel.load(path)
     left = model.transform(df).select("id", *MODEL_FEATURES).orderBy("id").collect()
     right = again.transform(df).select("id", *MODEL_FEATURES).orderBy("id").collect()

@@ -36,7 +36,7 @@ def test_save_reload_scores_identically(spark, parts, tmp_path):
     train, valid = parts
     model = propensity_pipeline("boosted_trees", maxIter=5).fit(train)
     path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     again = PipelineModel.load(path)
     a = {r["id"]: r["score"] for r in model.transform(valid).select("id", "score").collect()}
     b = {r["id"]: r["score"] for r in again.transform(valid).select("id", "score").collect()}

@@ -102,3 +102,21 @@ def test_top_n_and_accuracy(golden):
     acc = M.accuracy_at_threshold(golden, 0.5).first()
     # score > 0.5 predicts 1 for ids 1-5; correct: 1, 2, 4 and 6, 8, 9, 10 -> 7
     assert acc["correct"] == 7 and acc["accuracy"] == pytest.approx(0.7)
+
+
+def test_no_positives_and_empty_budget(spark):
+    neg = spark.createDataFrame([("m", i, i / 10, 0) for i in range(1, 6)], "model string, id long, score double, response long")
+    ranked = rank_by_score(neg, ["model"])
+    calls = M.calls_for_target(ranked, 0.8).first()
+    assert calls["calls"] is None and calls["hits"] is None and calls["share"] is None and calls["positives"] == 0
+    at = M.metrics_at_k(ranked, k=0.3).first()
+    assert at["recall_at_k"] is None and at["f1_at_k"] is None
+    assert M.capture_at_budget(ranked, [3]).first()["capture"] is None
+    top0 = rank_by_score(neg, [], label=None).where(F.col("rank") <= 0)
+    assert top0.count() == 0
+
+
+def test_empty_input(spark):
+    empty = spark.createDataFrame([], "model string, id long, score double, response long")
+    assert rank_by_score(empty, ["model"]).count() == 0
+    assert M.roc_auc(empty).count() == 0
