@@ -203,13 +203,17 @@ def knn_score(
     grid = _Grid(ref, feats, gfeats, top)
 
     # 3. radius from the sample of the home cell, then refined from the
-    #    references of the finest cells within part of that radius
+    #    finest cells within part of that radius
     firstk = _home_radius(grid, q, k).checkpoint(eager=True)
     r1 = firstk.groupBy("qid").agg(F.max("dist").alias("r1"))
     qr = q.join(r1, "qid").withColumn("radius", F.col("r1") * F.lit(REFINE_SHARE))
     probe1 = _box_probes(qr, feats, gfeats, grid.edges, top, REFINE_PROBES, fixed_level=top)
     rl = grid.renamed(grid.ref_levels)
-    refined = _nearest(probe1.select("qid", *feats, "level", "cell").join(rl, ["level", "cell"]), feats, k)
+    # the exact search only needs an upper bound here, which any k references
+    # give, so it reads the bounded per-cell samples; the approximate answer
+    # reads every reference of those cells
+    source = rl if approximate else grid.renamed(grid.sample)
+    refined = _nearest(probe1.select("qid", *feats, "level", "cell").join(source, ["level", "cell"]), feats, k)
     refined = refined.checkpoint(eager=True)
     if approximate:
         # the k nearest among the references of the finest cells around the
