@@ -338,3 +338,53 @@ FROM m"""
 
 
 SEGMENT_MEAN_METRICS_AT_K_SQL = _segment_sql()
+
+
+def segment_response_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate and lift of every (sales channel, vehicle damage) segment of labelled customers.
+
+    rows, positives, rate = positives / rows, share = segment rows / all labelled rows, and
+    lift = rate / overall rate (null without positives); null keys form their own segment.  It
+    is the table behind the segment scorer and tells the sales team which channels to work.
+    """
+    from pyspark.sql import Window
+
+    from leadrank.operators.customers import clean_customer_table, labelled
+
+    users, insurance, vehicle = (read_table(spark, data_dir, n) for n in ("users", "insurance", "vehicle"))
+    rows = labelled(clean_customer_table(users, insurance, vehicle))
+    seg = rows.groupBy("policy_sales_channel", "vehicle_damage").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col("response") == 1, 1).otherwise(0)).cast("long").alias("positives")
+    )
+    everyone = Window.partitionBy(F.lit(1))
+    total_rows = F.sum("rows").over(everyone)
+    total_pos = F.sum("positives").over(everyone)
+    rate = F.col("positives") / F.col("rows")
+    return seg.select(
+        "policy_sales_channel",
+        "vehicle_damage",
+        "rows",
+        "positives",
+        rate.alias("rate"),
+        (F.col("rows") / total_rows).alias("share"),
+        F.when(total_pos > 0, rate / (total_pos / total_rows)).alias("lift"),
+    )
+
+
+def _segment_lift_sql() -> str:
+    from leadrank.plans.sql import CLEAN_CUSTOMERS_CTE
+
+    return f"""WITH {CLEAN_CUSTOMERS_CTE},
+s AS (
+  SELECT policy_sales_channel, vehicle_damage, count(*) AS rows,
+         CAST(sum(CASE WHEN response = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives
+  FROM clean WHERE response IS NOT NULL GROUP BY policy_sales_channel, vehicle_damage
+),
+t AS (SELECT sum(rows) AS n, sum(positives) AS p FROM s)
+SELECT policy_sales_channel, vehicle_damage, rows, positives, positives / rows::DOUBLE AS rate,
+       rows / t.n::DOUBLE AS share,
+       CASE WHEN t.p > 0 THEN (positives / rows::DOUBLE) / (t.p / t.n::DOUBLE) END AS lift
+FROM s, t"""
+
+
+SEGMENT_RESPONSE_LIFT_SQL = _segment_lift_sql()

@@ -7,6 +7,7 @@ from tests.helpers import assert_same, duck, scale_dir
 
 JOBS = {
     "segment_mean_metrics_at_k": (evaluation.segment_mean_metrics_at_k, evaluation.SEGMENT_MEAN_METRICS_AT_K_SQL),
+    "segment_response_lift": (evaluation.segment_response_lift, evaluation.SEGMENT_RESPONSE_LIFT_SQL),
     "score_ranking": (evaluation.score_ranking, evaluation.SCORE_RANKING_SQL),
     "metrics_at_k": (evaluation.metrics_at_k, evaluation.METRICS_AT_K_SQL),
     "model_leaderboard": (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
