@@ -21,7 +21,6 @@ from leadrank.operators.customers import (
     labelled,
     normalize_labels,
 )
-from leadrank.operators.quantiles import exact_quantiles
 from leadrank.plans.sql import CLEAN_CUSTOMERS_CTE, CUSTOMERS_CTE, USERS_INSURANCE_CTE
 from leadrank.sources.tables import read_table
 
