@@ -36,6 +36,8 @@ TARGET_PER_CELL = 20
 MAX_PROBES = 256
 REFINE_PROBES = 128
 REFINE_SHARE = 0.75
+APPROX_PROBES = 128
+APPROX_SHARE = 0.85
 
 
 def _bin(x: Column, edges: list[float]) -> Column:
@@ -181,7 +183,7 @@ def knn_score(
     least four typical neighbour distances, measured by a first pass on all
     dimensions); distances always use every feature.  With ``approximate`` the
     search stops before the exact step: neighbours are the k nearest among the
-    references of at most ``REFINE_PROBES`` finest cells around the query.
+    references of at most ``APPROX_PROBES`` finest cells around the query.
     """
     feats = list(features)
     ref = reference.select(F.col(key).alias("rid"), *[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("double").alias("y"))
@@ -206,8 +208,9 @@ def knn_score(
     #    finest cells within part of that radius
     firstk = _home_radius(grid, q, k).checkpoint(eager=True)
     r1 = firstk.groupBy("qid").agg(F.max("dist").alias("r1"))
-    qr = q.join(r1, "qid").withColumn("radius", F.col("r1") * F.lit(REFINE_SHARE))
-    probe1 = _box_probes(qr, feats, gfeats, grid.edges, top, REFINE_PROBES, fixed_level=top)
+    share, cells = (APPROX_SHARE, APPROX_PROBES) if approximate else (REFINE_SHARE, REFINE_PROBES)
+    qr = q.join(r1, "qid").withColumn("radius", F.col("r1") * F.lit(share))
+    probe1 = _box_probes(qr, feats, gfeats, grid.edges, top, cells, fixed_level=top)
     rl = grid.renamed(grid.ref_levels)
     # the exact search only needs an upper bound here, which any k references
     # give, so it reads the bounded per-cell samples; the approximate answer
@@ -217,7 +220,7 @@ def knn_score(
     refined = refined.checkpoint(eager=True)
     if approximate:
         # the k nearest among the references of the finest cells around the
-        # query (at most REFINE_PROBES cells); queries whose neighbourhood held
+        # query (at most APPROX_PROBES cells); queries whose neighbourhood held
         # fewer than k keep their home-cell answer
         got = refined.groupBy("qid").agg(F.avg("y").alias("s2"), F.count(F.lit(1)).alias("n2"))
         base = firstk.groupBy("qid").agg(F.avg("y").alias("s1"))
