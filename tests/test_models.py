@@ -63,3 +63,11 @@ def test_score_depends_only_on_the_row(spark, parts):
 def test_knn_scores_are_sevenths(spark):
     scores = T.knn_score(spark, scale_dir("sf0.001")).collect()
     assert scores and all(abs(r["score"] * 7 - round(r["score"] * 7)) < 1e-9 for r in scores)
+
+
+def test_feature_importance_laws(spark):
+    rows = T.feature_importance(spark, scale_dir("sf0.001")).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 11))
+    values = [r["importance"] for r in rows]
+    assert all(v >= 0 for v in values) and values == sorted(values, reverse=True)
+    assert {"vehicle_damage", "previously_insured"} & {r["feature"] for r in rows[:3]}
