@@ -279,6 +279,15 @@ def _labelled(profile: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep the document with the smallest doc_id of each component; all columns stay.
+
+    Rows with a null doc_id stay, and so do all rows that share a kept doc_id.
+    """
+    rest = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("#copy")).distinct()
+    return docs.join(rest, docs["doc_id"].cast("long") == rest["#copy"], "left_anti")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
