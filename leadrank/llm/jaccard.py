@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadrank.llm.components import components
-from leadrank.llm.store import table, written
+from leadrank.llm.store import likely_in, table, written
 from leadrank.llm.text import U64, distinct_sets, mix, shingles, small_batches, words
 
 SHINGLE = 5
@@ -147,7 +147,7 @@ def _candidate_groups(docs: DataFrame, sets: DataFrame, size: int, percent: int)
         .where(F.col("from_rarest") <= F.col("found") - common + 1)
         .select("token", "set_id")
     )
-    kept = written(kept, "candidates")
+    kept = written(kept, "candidates", narrow=True)
     heads = kept.groupBy("token").agg(F.min("set_id").alias("b"))
     return components(kept.join(heads, "token").select(F.col("set_id").alias("a"), "b")).select(
         F.col("node").alias("set_id"), F.col("root").alias("group")
@@ -158,7 +158,8 @@ def search_links(sets: list[np.ndarray], part: np.ndarray, percent: int = PERCEN
     """Links between sets of sorted integers, as many as it takes to connect all linked sets.
 
     If ``part`` has two values, only sets of different parts are compared.  DivideSkip: with T shared shingles
-    required, the longest lists of a set are left out of the merge; sets found in the rest are looked up in them.
+    required, the longest lists of a set are left out of the merge, which counts how often each set is in the others;
+    sets that may still reach the overlap are then looked up in the long lists.
     """
     n = np.array([len(s) for s in sets])
     doc = np.repeat(np.arange(len(sets)), n)
@@ -180,26 +181,30 @@ def search_links(sets: list[np.ndarray], part: np.ndarray, percent: int = PERCEN
         if len(mine) < required:
             continue
         mine = mine[np.argsort(length, kind="stable")]
-        long = min(required - 1, int(required / (0.01 * np.log2(length.max()) + 1)))
-        short, long_lists = mine[: len(mine) - long], mine[len(mine) - long :]
-        merged = np.sort(np.concatenate([posting[starts[i] : starts[i + 1]] for i in short]), kind="stable")
-        merged = merged[merged < x]
-        at = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]])) if len(merged) else np.zeros(0, int)
-        found, count = merged[at], np.diff(np.append(at, len(merged)))
-        ok = (count >= required - long) & (n[found] * 100 >= n[x] * percent) & (n[x] * 100 >= n[found] * percent)
+        long = min(required - 1, int(required / (0.1 * np.log2(length.max()) + 1)))
+        short, probed = mine[: len(mine) - long], mine[len(mine) - long :]
+        count = np.bincount(np.concatenate([posting[starts[i] : starts[i + 1]] for i in short]), minlength=x)[:x]
+        found = np.flatnonzero(count)
+        # overlap that makes this pair similar enough
+        wanted = -(-percent * (n[x] + n[found]) // (100 + percent))
+        ok = (count[found] + long >= wanted) & (wanted <= np.minimum(n[x], n[found])) & (label[found] != label[x])
         if two:
             ok &= part[found] != part[x]
-        found, count = found[ok], count[ok]
-        while len(open_ := np.flatnonzero(label[found] != label[x])):
-            i = open_[np.argmax(count[open_])]
-            y = found[i]
-            probes = long_lists * len(sets) + y
-            hit = np.searchsorted(keys, probes)
-            overlap = count[i] + np.count_nonzero(keys[np.minimum(hit, len(keys) - 1)] == probes)
-            if overlap * 100 >= percent * (n[x] + n[y] - overlap):
-                links.append((x, int(y)))
-                label[label == label[y]] = label[x]
-            found, count = np.delete(found, i), np.delete(count, i)
+        found, wanted = found[ok], wanted[ok]
+        order = np.argsort(-count[found], kind="stable")
+        found, wanted = found[order], wanted[order]
+        step = 1
+        while len(found):
+            y = found[:step]
+            probes = probed[:, None] * len(sets) + y
+            at = np.minimum(np.searchsorted(keys, probes), len(keys) - 1)
+            for other in y[count[y] + (keys[at] == probes).sum(0) >= wanted[:step]]:
+                if label[other] != label[x]:
+                    links.append((x, int(other)))
+                    label[label == label[other]] = label[x]
+            found, wanted = found[step:], wanted[step:]
+            apart = label[found] != label[x]
+            found, wanted, step = found[apart], wanted[apart], min(64, 2 * step)
     return links
 
 
@@ -240,8 +245,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     sets = written(
         profile.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")),
         "shingle-sets",
+        narrow=True,
     )
-    groups = written(_candidate_groups(docs, sets, size, percent).join(sets, "set_id"), "candidate-groups")
+    groups = written(_candidate_groups(docs, sets, size, percent).join(sets, "set_id"), "candidate-groups", narrow=True)
     parts = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts"))
     members = groups.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
 
@@ -253,7 +259,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
             yield rows.filter(pa.array(ids == batch.column("set_id").to_numpy()))  # another text may bear the same doc_id
 
     cells = (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", groups.select("doc_id"))
         .join(members.select("doc_id", "group", "set_id", "part", "parts"), "doc_id")
         .drop("doc_id")
         .mapInArrow(tokens, "group long, set_id long, part int, parts int, tokens binary")
