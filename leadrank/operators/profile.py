@@ -273,24 +273,19 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 200) -> Dat
     """Gaussian density of ``value`` per group, each curve scaled by its group's share.
 
     Bandwidth h = sample std * n^(-1/5); ``points`` evenly spaced x from
-    min - 3h to max + 3h.  Equal values are counted first, so the cost is
+    min - 3h to max + 3h.  A group of one row or of equal values has no
+    bandwidth and a null density.  Equal values are counted first, so the cost is
     distinct values x points rather than rows x points.
     """
     from pyspark.sql import Window
 
     rows = df.where(F.col(value).isNotNull() & F.col(by).isNotNull()).select(by, F.col(value).cast("double").alias("v"))
     distinct = rows.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c"))
-    grid = distinct.groupBy(by).agg(
-        F.sum("c").alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.sqrt(
-            (F.sum(F.col("c") * F.col("v") * F.col("v")) - F.pow(F.sum(F.col("c") * F.col("v")), 2) / F.sum("c"))
-            / (F.sum("c") - 1)
-        ).alias("sd"),
+    grid = rows.groupBy(by).agg(
+        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.stddev_samp("v").alias("sd")
     )
     grid = grid.withColumn("n_all", F.sum("n").over(Window.partitionBy(F.lit(1))))
-    grid = grid.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    grid = grid.withColumn("h", F.coalesce("sd", F.lit(0.0)) * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     grid = grid.withColumn("start", F.col("lo") - 3 * F.col("h")).withColumn(
         "step", (F.col("hi") + 3 * F.col("h") - (F.col("lo") - 3 * F.col("h"))) / (points - 1)
     )
@@ -298,11 +293,11 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 200) -> Dat
         by, "v", "c", "n", "n_all", "h", "start", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )
     x = F.col("start") + F.col("point") * F.col("step")
-    z = (x - F.col("v")) / F.col("h")
+    z = (x - F.col("v")) / F.nullif("h", F.lit(0.0))
     kern = F.col("c") * F.exp(-z * z / 2)
     dens = pts.groupBy(by, "point").agg(
         F.first(x).alias("x"),
-        (F.sum(kern) / (F.lit(math.sqrt(2 * math.pi)) * F.first("n_all") * F.first("h"))).alias("density"),
+        (F.sum(kern) / (F.lit(math.sqrt(2 * math.pi)) * F.first("n_all") * F.nullif(F.first("h"), F.lit(0.0)))).alias("density"),
     )
     return dens
 

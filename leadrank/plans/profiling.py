@@ -28,7 +28,6 @@ AGE_THRESHOLD = 30
 PREMIUM_THRESHOLD = 40000
 BAND_START, BAND_STOP, BAND_STEP = 20, 80, 5
 BOOTSTRAP_RESAMPLES = 1000
-BOOTSTRAP_SEED = 7
 SAMPLE_SIZE = 10
 SAMPLE_SEED = 7
 
@@ -358,25 +357,24 @@ FROM b GROUP BY lo"""
 
 
 def bootstrap_mean_ci(
-    spark: SparkSession, data_dir: str, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = BOOTSTRAP_SEED
+    spark: SparkSession, data_dir: str, resamples: int = BOOTSTRAP_RESAMPLES
 ) -> DataFrame:
     """95% bootstrap interval of each band's mean of per-age mean vintage.
 
     A band holds at most five integer ages, so its values fit in one small
-    array; each of the ``resamples`` draws picks that many values with
-    replacement by a seeded hash, and the interval is the 2.5th and 97.5th
+    array.  m values allow m^m draws with replacement; the ``resamples`` draws
+    are spread evenly over them, and the interval is the 2.5th and 97.5th
     percentile of the resampled means.
     """
     means = _per_age_means(spark, data_dir)
-    bands = means.groupBy("band").agg(F.collect_list("mean_vintage").alias("vals"))
+    bands = means.groupBy("band").agg(F.array_sort(F.collect_list("mean_vintage")).alias("vals"))
     draws = bands.select("band", "vals", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b"))
     m = F.size("vals")
+    # the draw's number, written with m digits to the base m, names its values
+    number = F.floor((F.col("b") - 0.5) / resamples * F.pow(m.cast("double"), m.cast("double")))
     picks = F.transform(
-        F.sequence(F.lit(1), m),
-        lambda j: F.element_at(
-            F.col("vals"),
-            (F.pmod(seeded_hash(seed, F.concat_ws(":", F.col("band"), F.col("b").cast("string"), j.cast("string"))), m.cast("long")) + 1).cast("int"),
-        ),
+        F.sequence(F.lit(0), m - 1),
+        lambda j: F.get("vals", F.pmod(F.floor(number / F.pow(m.cast("double"), j.cast("double"))), m.cast("long")).cast("int")),
     )
     resampled = draws.select(
         "band",

@@ -64,7 +64,13 @@ def record_elements(parsed: DataFrame) -> DataFrame:
 
 
 def record_fields(record: Column) -> list[Column]:
-    return [F.try_variant_get(record, f"$.{name}", typ).alias(name) for name, typ in RECORD_FIELDS]
+    """The record's typed fields; whole-number fields also take numeric text such as "34.0"."""
+
+    def field(name: str, typ: str) -> Column:
+        value = F.try_variant_get(record, f"$.{name}", typ)
+        return F.coalesce(value, F.try_variant_get(record, f"$.{name}", "double").try_cast(typ)) if typ == "bigint" else value
+
+    return [field(name, typ).alias(name) for name, typ in RECORD_FIELDS]
 
 
 def incomplete(record: Column) -> Column:

@@ -10,7 +10,7 @@ survives the round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "escape": '"',
 }
 
 
@@ -43,7 +44,26 @@ def snapshot_frame(users: DataFrame, insurance: DataFrame, vehicle: DataFrame) -
     return joined.select(*[F.col(f"`{f.name}`") for f in SNAPSHOT_SCHEMA.fields])
 
 
+def _one_line(c: Column) -> Column:
+    """Write line breaks and backslashes as two characters, so that a record is one line and files stay splittable."""
+    for char, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(char), F.lit(code))
+    return c
+
+
+def _as_it_was(c: Column) -> Column:
+    c = F.replace(c, F.lit("\\\\"), F.lit("\u0002"))
+    for code, char in (("\\n", "\n"), ("\\r", "\r"), ("\u0002", "\\")):
+        c = F.replace(c, F.lit(code), F.lit(char))
+    return c
+
+
+def _strings(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
+    df = df.withColumns({c: _one_line(F.col(f"`{c}`")) for c in _strings(df.schema)})
     df.write.options(**_CSV_OPTIONS).csv(path)
 
 
@@ -61,6 +81,6 @@ def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    strings = [f.name for f in SNAPSHOT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    raw = raw.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in strings})
+    strings = _strings(SNAPSHOT_SCHEMA)
+    raw = raw.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(_as_it_was(F.col(c))) for c in strings})
     return raw.drop("id.1", "id.2").select(*CUSTOMER_COLUMNS)

@@ -13,6 +13,7 @@ import datetime
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,14 @@ def register(spark: SparkSession, registry: str, name: str, path: str) -> None:
 
 
 def latest(spark: SparkSession, registry: str, name: str) -> str | None:
-    """The most recently registered path under ``name``, if any."""
+    """The most recently registered path under ``name``; None if there is no registry yet or no such name."""
     try:
         rows = spark.read.schema(REGISTRY_SCHEMA).parquet(registry).where(F.col("name") == name)
-        row = rows.orderBy(F.col("created_at").desc(), F.col("path").desc()).first()
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    row = rows.orderBy(F.col("created_at").desc(), F.col("path").desc()).first()
     return None if row is None else row["path"]
 
 

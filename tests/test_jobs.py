@@ -60,15 +60,14 @@ JOBS = {
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def data(request):
-    d = scale_dir(request.param)
-    return d, duck(d)
+    return scale_dir(request.param)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data, name):
     job, sql = JOBS[name]
-    data_dir, con = data
-    assert_same(job(spark, data_dir), sql, con)
+    with duck(data) as con:  # a connection that fails takes no other test with it
+        assert_same(job(spark, data), sql, con)
 
 
 def test_approximate_jobs_stay_within_their_allowance(spark):
