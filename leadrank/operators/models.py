@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import math
+import operator
+from functools import reduce
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
@@ -124,8 +126,10 @@ class AdaBoostStumps(Estimator, _StumpParams, DefaultParamsReadable, DefaultPara
             *[_bin_index(F.col(c).cast("double"), edges[c]).alias(f"__b{j}") for j, c in enumerate(cols)],
         ).checkpoint(eager=True)
         stumps: list[dict] = []
+        # what all stumps so far add for each bin of each feature: the margin stays one lookup per feature
+        added = [[0.0] * (len(edges[c]) + 1) for c in cols]
         for _ in range(self.getOrDefault(self.rounds)):
-            f = _margin([{**s, "col": f"__b{cols.index(s['feature'])}", "cut": s["bin"]} for s in stumps], binned=True)
+            f = reduce(operator.add, [F.get(F.lit(added[j]), F.col(f"__b{j}")) for j in range(len(cols))])
             w = F.exp(-F.col("__y") * f)
             cells = binned.select(
                 F.explode(F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"__b{j}").alias("b")) for j in range(len(cols))])).alias("s"),
@@ -155,6 +159,7 @@ class AdaBoostStumps(Estimator, _StumpParams, DefaultParamsReadable, DefaultPara
                 best = (0.0, j, 10**9, h, h)
             _, j, b, hl, hr = best
             cut = edges[cols[j]][b] if b < len(edges[cols[j]]) else math.inf
+            added[j] = [v + (hl if i <= b else hr) for i, v in enumerate(added[j])]
             stumps.append({"feature": cols[j], "bin": int(b), "threshold": cut, "left": hl, "right": hr})
         model = AdaBoostStumpsModel()
         model._set(inputCols=cols, labelCol=label, stumps=json.dumps(stumps))
@@ -168,15 +173,12 @@ def _bin_index(x: Column, edges: list[float]) -> Column:
     return total
 
 
-def _margin(stumps: list[dict], binned: bool = False) -> Column:
+def _margin(stumps: list[dict]) -> Column:
     """F = sum of the stumps' leaf values, as a plain column expression."""
     total = F.lit(0.0)
     for s in stumps:
-        if binned:
-            cond = F.col(s["col"]) <= F.lit(s["cut"])
-        else:
-            t = s["threshold"]
-            cond = F.col(s["feature"]) <= F.lit(float(t)) if math.isfinite(t) else F.lit(True)
+        t = s["threshold"]
+        cond = F.col(s["feature"]) <= F.lit(float(t)) if math.isfinite(t) else F.lit(True)
         total = total + F.when(cond, F.lit(s["left"])).otherwise(F.lit(s["right"]))
     return total
 
@@ -214,15 +216,18 @@ def classifier(name: str, seed: int = 0, **overrides):
     raise ValueError(f"unknown classifier {name}")
 
 
+def classifier_pipeline(name: str, seed: int = 0, **overrides) -> Pipeline:
+    """(Assembler) -> classifier -> score, over imputed features."""
+    model = classifier(name, seed, **overrides)
+    if isinstance(model, AdaBoostStumps):
+        return Pipeline(stages=[model])
+    return Pipeline(stages=[VectorAssembler(inputCols=IMPUTED, outputCol="features"), model, PositiveProbability()])
+
+
 def propensity_pipeline(name: str, seed: int = 0, **overrides) -> Pipeline:
     """Feature state -> imputer -> (assembler) -> classifier -> score."""
     stages = [FeatureState(), Imputer(inputCols=MODEL_FEATURES, outputCols=IMPUTED, strategy="mean")]
-    model = classifier(name, seed, **overrides)
-    if isinstance(model, AdaBoostStumps):
-        stages.append(model)
-    else:
-        stages += [VectorAssembler(inputCols=IMPUTED, outputCol="features"), model, PositiveProbability()]
-    return Pipeline(stages=stages)
+    return Pipeline(stages=stages + classifier_pipeline(name, seed, **overrides).getStages())
 
 
 def with_label(df: DataFrame, response: str = "response") -> DataFrame:

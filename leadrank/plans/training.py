@@ -10,6 +10,7 @@ source folder, so the batch, JSON and streaming scorers apply the same model.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -22,7 +23,7 @@ from leadrank.operators import splits as S
 from leadrank.operators.customers import labelled
 from leadrank.operators.features import MODEL_FEATURES, FeatureState, feature_stage
 from leadrank.operators.knn import knn_score as knn
-from leadrank.operators.models import IMPUTED, propensity_pipeline, with_label
+from leadrank.operators.models import IMPUTED, classifier_pipeline, propensity_pipeline, with_label
 from leadrank.operators.ranking import rank_by_score
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.profiling import clean_customers
@@ -34,6 +35,7 @@ KNN_NEIGHBOURS = 7
 CV_NEIGHBOURS = 5
 CV_FOLDS = 5
 CV_SEED = 7
+PARALLEL_FITS = 4
 BUDGETS = (20000, 40000)
 TARGET = 0.8
 
@@ -89,12 +91,8 @@ def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
     """The latest saved propensity pipeline of this data set, trained first when none is saved."""
     root = latest(spark, _registry(spark, data_dir, out_dir), "propensity_model")
-    if root is not None:
-        try:
-            return PipelineModel.load(f"{root}/model")
-        except Exception:
-            root = None
-    _, _, root = train_and_save(spark, data_dir, out_dir)
+    if root is None:
+        _, _, root = train_and_save(spark, data_dir, out_dir)
     return PipelineModel.load(f"{root}/model")
 
 
@@ -175,10 +173,8 @@ def campaign_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     _, valid, root = train_and_save(spark, data_dir, out_dir)
     scored = _scored(PipelineModel.load(f"{root}/model"), valid)
     ranked = rank_by_score(scored, [])
-    ranked.select("rank", "id", "score", "response", "hits").write.parquet(f"{root}/validation_ranking")
-    ranked = spark.read.parquet(f"{root}/validation_ranking").withColumns(
-        {"rows_total": F.count(F.lit(1)).over(_all()), "hits_total": F.sum("response").over(_all())}
-    )
+    ranked.select("rank", "id", "score", "response", "hits", "rows_total", "hits_total").write.parquet(f"{root}/validation_ranking")
+    ranked = spark.read.parquet(f"{root}/validation_ranking")
     cap = M.capture_at_budget(ranked, BUDGETS, group=[])
     calls = M.calls_for_target(ranked, TARGET, group=[])
     pivot = cap.groupBy().agg(
@@ -190,12 +186,6 @@ def campaign_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out.select("rows", "positives", *[f"capture_{b}" for b in BUDGETS], "calls_for_80")
 
 
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(1))
-
-
 def score_customers_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every customer with the saved propensity model and write the scores."""
     model = load_model(spark, data_dir, out_dir)
@@ -250,15 +240,27 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean precision, recall and F1 at 30% over five stratified folds of the training part, per model."""
     train, _ = _parts(labelled_split(spark, data_dir))
     folded = S.stratified_folds(train, CV_FOLDS, CV_SEED).checkpoint(eager=True)
-    runs = []
-    for f in range(CV_FOLDS):
-        fit_rows = folded.where(F.col("fold") != f)
-        held = folded.where(F.col("fold") == f)
-        knn_run = knn_fit_and_score(fit_rows, held, CV_NEIGHBOURS).withColumns({"model": F.lit("knn"), "fold": F.lit(f)})
-        runs.append(knn_run.checkpoint(eager=True))
-        for name in ("logistic", "random_forest", "adaboost", "boosted_trees"):
-            scored = fit_and_score(name, fit_rows, held).withColumns({"model": F.lit(name), "fold": F.lit(f)})
-            runs.append(scored.checkpoint(eager=True))
+    # the feature state of a fold is fitted once and shared by its models
+    prepare = Pipeline(stages=[FeatureState(), Imputer(inputCols=MODEL_FEATURES, outputCols=IMPUTED, strategy="mean")])
+
+    def prepared(f: int) -> tuple[DataFrame, DataFrame]:
+        state = prepare.fit(folded.where(F.col("fold") != f))
+        rows = state.transform(folded).select("id", "response", "label", "fold", *IMPUTED).checkpoint(eager=True)
+        return rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
+
+    def run(f: int, name: str) -> DataFrame:
+        fit_rows, held = parts[f]
+        if name == "knn":
+            scores = knn(fit_rows.select("id", "response", *IMPUTED), held.select("id", "response", *IMPUTED), IMPUTED, CV_NEIGHBOURS)
+            scored = held.select("id", "response").join(scores, "id", "left")
+        else:
+            scored = _scored(classifier_pipeline(name).fit(fit_rows), held)
+        return scored.withColumns({"model": F.lit(name), "fold": F.lit(f)}).checkpoint(eager=True)
+
+    models = ("knn", "logistic", "random_forest", "adaboost", "boosted_trees")
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:  # the fits are many short Spark jobs
+        parts = list(pool.map(prepared, range(CV_FOLDS)))
+        runs = list(pool.map(lambda fold_and_name: run(*fold_and_name), [(f, name) for name in models for f in range(CV_FOLDS)]))
     scored = runs[0]
     for r in runs[1:]:
         scored = scored.unionByName(r)
