@@ -23,8 +23,8 @@ SENTENCES = {
     "apache-grant": "licensed under the apache license version 2 0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
     "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": "this program is free software",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -41,7 +41,7 @@ RULES = [
     ("Apache-2.0", ["apache-short"]),
     ("Apache-2.0", ["apache-grant", "apache-use"]),
     ("GPL-3.0", ["gpl3-short"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl3-terms"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("CC-BY-4.0", ["cc-by-short"]),
@@ -50,11 +50,8 @@ RULES = [
 
 
 def sentences(text: Column) -> Column:
-    """Sentences of a text: they end at a line break that an empty line follows, or at . ! ? : ; before white space.
-
-    A single line break inside a sentence is white space, except after a full stop and before a new sentence.
-    """
-    return F.split(text, r"[.!?:;]+\s+|\n\s*\n|\n")
+    """Sentences of a text: they end at an empty line, or at . ! ? : ; before white space, and may span several lines."""
+    return F.split(text, r"[.!?:;]+\s+|\n\s*\n")
 
 
 def normalised(sentence: Column) -> Column:
@@ -69,13 +66,13 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     of ``docs`` with these names are replaced.
     """
     numbers = F.create_map(*[F.lit(x) for name, sentence in known.items() for x in (sentence, name)])
-    # only sentences that contain a word pair of some known sentence are normalised
+    # only sentences that contain the longest word of some known sentence are normalised
     hints = sorted({max(s.split(), key=len) for s in known.values()})
     hint = "(?i)" + "|".join(hints)
-    found = F.filter(
-        F.transform(F.filter(sentences(F.col("text")), lambda s: s.rlike(hint)), lambda s: F.element_at(numbers, normalised(s))),
-        lambda i: i.isNotNull(),
-    )
+    identified = lambda s: F.element_at(numbers, normalised(s))
+    # a heading or a notice without a full stop is known by its line
+    in_sentence = lambda s: F.when(identified(s).isNotNull(), F.array(identified(s))).otherwise(F.transform(F.split(s, "\n"), identified))
+    found = F.array_compact(F.flatten(F.transform(F.filter(sentences(F.col("text")), lambda s: s.rlike(hint)), in_sentence)))
     sequence = F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" "))
     matched = [F.when(F.contains(sequence, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules]
     return (

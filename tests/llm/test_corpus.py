@@ -189,6 +189,29 @@ def test_licenses(spark):
     assert [r.licenses for r in licenses.scan_licenses(frame).orderBy("doc_id").collect()] == [["MIT"], ["MIT"], [], [], [], ["Apache-2.0", "CC-BY-NC-4.0"]]
 
 
+def test_licenses_in_wrapped_notices(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    apache = """Copyright 2020 A. Writer
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance
+with the License."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    plain = "A title\nReleased under the MIT License\nand a line after it"
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate([gpl, apache, bsd, plain])], "doc_id long, text string")
+    got = [r.licenses for r in licenses.scan_licenses(frame).orderBy("doc_id").collect()]
+    assert got == [["GPL-3.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"], ["MIT"]]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_section_tokens_add_up(docs, texts):
     encoding, lengths = tokens._encoding(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
