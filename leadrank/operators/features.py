@@ -8,13 +8,17 @@ customers computes, on those rows only:
 * the mean response per gender, region and sales channel (target encoding),
 * the mean response of all fit rows (the fallback for an unseen channel).
 
-The state is a small table (one row per statistic or category), kept in the
-model, saved beside it as Parquet and applied as plain column expressions, so
-the same model prepares tables and streams without a join.
+The state is a table with one row per statistic or category, saved beside the
+model as Parquet.  The few statistics are applied as column expressions.  The
+encodings stay a table that rows are joined to, whatever the number of
+categories; Spark broadcasts it while it is small.  The same model prepares
+tables and streams.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import Param, Params, TypeConverters
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 from leadrank.functions.labels import DAMAGE_CODES, GENDER_CODES, VEHICLE_AGE_CODES, encode
 from leadrank.functions.numeric import safe_ratio
 from leadrank.operators.quantiles import exact_quantiles
+from leadrank.session import checkpoint_dir
+from leadrank.sources.state import write_table
 
 MODEL_FEATURES = [
     "policy_sales_channel",
@@ -42,7 +48,6 @@ TARGET_CODE_COLUMNS = ["region_code", "policy_sales_channel"]
 STATE_SCHEMA = (
     "feature string, kind string, label string, code double, lo double, mid double, hi double, mean double, rows bigint"
 )
-MAX_CATEGORIES = 100000
 
 
 def with_ratios(df: DataFrame) -> DataFrame:
@@ -67,8 +72,38 @@ def feature_stage(df: DataFrame) -> DataFrame:
     return with_ratios(coded)
 
 
-def fit_state_rows(df: DataFrame, label: str = "response") -> list[tuple]:
-    """Fit the feature state on rows with a known label; returns the state table rows."""
+def fit_encodings(df: DataFrame, label: str = "response") -> DataFrame:
+    """Mean response and rows of every gender, region and channel among labelled rows, as a written state table."""
+    nothing = F.lit(None)
+    category = [
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("label"), nothing.cast("double").alias("code"))
+        for c in TARGET_LABEL_COLUMNS
+    ] + [
+        F.struct(F.lit(c).alias("feature"), nothing.cast("string").alias("label"), F.col(c).cast("double").alias("code"))
+        for c in TARGET_CODE_COLUMNS
+    ]
+    answers = df.where(F.col(label).isNotNull()).select(F.col(label).alias("answer"), F.explode(F.array(*category)).alias("category"))
+    means = (
+        answers.select("answer", "category.*")
+        .where("label IS NOT NULL OR code IS NOT NULL")
+        .groupBy("feature", "label", "code")
+        .agg(F.avg("answer").alias("mean"), F.count(F.lit(1)).alias("rows"))
+    )
+    unused = [nothing.cast("double").alias(c) for c in ("lo", "mid", "hi")]
+    table = means.select("feature", F.lit("target").alias("kind"), "label", "code", *unused, "mean", "rows")
+    return write_table(table, f"{checkpoint_dir(df.sparkSession)}/encodings-{uuid.uuid4().hex}")
+
+
+def with_encoding(df: DataFrame, encodings: DataFrame, column: str, default: float | None = None) -> DataFrame:
+    """Replace a category column by its encoding; a null or unseen category gives ``default``."""
+    key, kind = ("label", "string") if column in TARGET_LABEL_COLUMNS else ("code", "double")
+    known = encodings.where(F.col("feature") == column).select(F.col(key).alias("#category"), F.col("mean").alias("#mean"))
+    joined = df.join(known, F.col(column).cast(kind) == F.col("#category"), "left")
+    return joined.withColumn(column, F.coalesce("#mean", F.lit(default).cast("double"))).drop("#category", "#mean")
+
+
+def fit_state(df: DataFrame, label: str = "response") -> tuple[list[tuple], DataFrame]:
+    """Fit the feature state on rows with a known label: rows of statistics, and the table of encodings."""
     numeric = MINMAX_COLUMNS + ROBUST_COLUMNS
     needed = [c for c in dict.fromkeys([label, *MINMAX_COLUMNS, "annual_premium", *TARGET_LABEL_COLUMNS, *TARGET_CODE_COLUMNS])
               if c in df.columns]
@@ -88,25 +123,8 @@ def fit_state_rows(df: DataFrame, label: str = "response") -> list[tuple]:
     for c in ROBUST_COLUMNS:
         q = quart[c]
         out.append((c, "robust", None, None, q[0.25], q[0.5], q[0.75], None, stats[f"n_{c}"]))
-    cats = []
-    for c in TARGET_LABEL_COLUMNS:
-        cats.append(rows.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("label"))
-                    .agg(F.avg(label).alias("mean"), F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(c).alias("feature"), "label", F.lit(None).cast("double").alias("code"), "mean", "rows"))
-    for c in TARGET_CODE_COLUMNS:
-        cats.append(rows.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("double").alias("code"))
-                    .agg(F.avg(label).alias("mean"), F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(c).alias("feature"), F.lit(None).cast("string").alias("label"), "code", "mean", "rows"))
-    union = cats[0]
-    for c in cats[1:]:
-        union = union.unionByName(c)
-    n_cats = union.count()
-    if n_cats > MAX_CATEGORIES:
-        raise ValueError(f"{n_cats} target-encoding categories exceed {MAX_CATEGORIES}")
-    for r in union.collect():
-        out.append((r["feature"], "target", r["label"], r["code"], None, None, None, r["mean"], r["rows"]))
     out.append(("response", "prior", None, None, None, None, None, stats["prior"], stats["fit_rows"]))
-    return out
+    return out, fit_encodings(rows, label)
 
 
 def _scale(x: Column, center: float | None, lo: float | None, hi: float | None) -> Column:
@@ -118,15 +136,6 @@ def _scale(x: Column, center: float | None, lo: float | None, hi: float | None)
     return (x.cast("double") - F.lit(float(base))) / F.lit(float(span))
 
 
-def _lookup(x: Column, pairs: dict, default: float | None) -> Column:
-    """Map a category to its encoding with a literal map; missing keys give ``default``."""
-    miss = F.lit(default).cast("double")
-    if not pairs:
-        return miss
-    m = F.create_map(*[v for k, e in pairs.items() for v in (F.lit(k), F.lit(e))])
-    return F.when(x.isNull(), miss).otherwise(F.coalesce(F.try_element_at(m, x), miss))
-
-
 class _HasState(Params):
     unseen = Param(
         Params._dummy(),
@@ -150,7 +159,7 @@ class FeatureState(Estimator, _HasState, MLWritable, MLReadable):
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "FeatureStateModel":
-        model = FeatureStateModel(fit_state_rows(dataset, self.getOrDefault(self.label)))
+        model = FeatureStateModel(*fit_state(dataset, self.getOrDefault(self.label)))
         model._set(unseen=self.getOrDefault(self.unseen), label=self.getOrDefault(self.label))
         return model
 
@@ -165,24 +174,21 @@ class FeatureState(Estimator, _HasState, MLWritable, MLReadable):
 class FeatureStateModel(Model, _HasState, MLWritable, MLReadable):
     """Applies the fitted state: replaces the raw columns by the six model features."""
 
-    def __init__(self, state_rows: list[tuple] | None = None):
+    def __init__(self, statistics: list[tuple], encodings: DataFrame):
         super().__init__()
-        self.state_rows = list(state_rows or [])
+        self.statistics = statistics
+        self.encodings = encodings
 
     def state(self, spark: SparkSession | None = None) -> DataFrame:
         spark = spark or SparkSession.active()
-        return spark.createDataFrame(self.state_rows, STATE_SCHEMA)
+        return spark.createDataFrame(self.statistics, STATE_SCHEMA).coalesce(1).unionByName(self.encodings)
 
     def _row(self, feature: str, kind: str):
-        for r in self.state_rows:
+        for r in self.statistics:
             if r[0] == feature and r[1] == kind:
                 return r
         return None
 
-    def encodings(self, feature: str) -> dict:
-        col = 2 if feature in TARGET_LABEL_COLUMNS else 3
-        return {r[col]: r[7] for r in self.state_rows if r[0] == feature and r[1] == "target"}
-
     def prior(self) -> float | None:
         r = self._row("response", "prior")
         return None if r is None else r[7]
@@ -196,17 +202,11 @@ class FeatureStateModel(Model, _HasState, MLWritable, MLReadable):
         r = self._row(column, "robust")
         return _scale(x, r[5], r[4], r[6])
 
-    def target_encoded(self, column: str, unseen: str | None = None) -> Column:
-        unseen = unseen or self.getOrDefault(self.unseen)
-        default = self.prior() if unseen == "prior" else None
-        x = F.col(column).cast("string" if column in TARGET_LABEL_COLUMNS else "double")
-        return _lookup(x, self.encodings(column), default)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        df = with_ratios(dataset)
+        default = self.prior() if self.getOrDefault(self.unseen) == "prior" else None
+        df = with_encoding(with_ratios(dataset), self.encodings, "policy_sales_channel", default)
         return df.withColumns(
             {
-                "policy_sales_channel": self.target_encoded("policy_sales_channel"),
                 "vehicle_damage": encode("vehicle_damage", DAMAGE_CODES).cast("double"),
                 "age": self.scaled("age"),
                 "annual_premium": self.scaled("annual_premium"),
@@ -230,7 +230,7 @@ class _StateWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
-        self.instance.state(self.sparkSession).coalesce(1).write.parquet(f"{path}/state")
+        self.instance.state(self.sparkSession).write.parquet(f"{path}/state")
 
 
 class _StateReader(MLReader):
@@ -240,8 +240,9 @@ class _StateReader(MLReader):
 
     def load(self, path: str) -> FeatureStateModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        rows = self.sparkSession.read.schema(STATE_SCHEMA).parquet(f"{path}/state").collect()
-        instance = self.cls([tuple(r) for r in rows])
+        state = self.sparkSession.read.schema(STATE_SCHEMA).parquet(f"{path}/state")
+        statistics = [tuple(r) for r in state.where("kind <> 'target'").collect()]
+        instance = self.cls(statistics, state.where("kind = 'target'"))
         DefaultParamsReader.getAndSetParams(instance, metadata)
         instance._resetUid(metadata["uid"])
         return instance

@@ -13,6 +13,8 @@ from leadrank.operators.features import (
     ROBUST_COLUMNS,
     FeatureState,
     feature_stage as encode_stage,
+    fit_encodings,
+    with_encoding,
     with_ratios,
 )
 from leadrank.operators.quantiles import exact_quantiles
@@ -109,14 +111,10 @@ FROM r, q"""
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender, region and channel replaced by the mean response of labelled customers in the category."""
     df = users_insurance(spark, data_dir).withColumn("gender", normalize_gender("gender"))
-    model = FeatureState(unseen="null").fit(df.select("id", "gender", "age", "region_code", "policy_sales_channel",
-                                                       "annual_premium", "vintage", "response"))
-    return df.select(
-        "id",
-        model.target_encoded("gender", "null").alias("gender"),
-        model.target_encoded("region_code", "null").alias("region_code"),
-        model.target_encoded("policy_sales_channel", "null").alias("policy_sales_channel"),
-    )
+    encodings = fit_encodings(df)
+    for column in ("gender", "region_code", "policy_sales_channel"):
+        df = with_encoding(df, encodings, column)
+    return df.select("id", "gender", "region_code", "policy_sales_channel")
 
 
 TARGET_ENCODE_SQL = f"""WITH {USERS_INSURANCE_CTE},

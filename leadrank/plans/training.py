@@ -83,7 +83,7 @@ def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     model = propensity_pipeline("boosted_trees_tuned").fit(train)
     root = output_path(spark, f"propensity/{dataset_key(data_dir)}", out_dir)
     model.write().save(f"{root}/model")
-    model.stages[0].state(spark).coalesce(1).write.parquet(f"{root}/feature_state")
+    model.stages[0].state(spark).write.parquet(f"{root}/feature_state")
     register(spark, _registry(spark, data_dir, out_dir), "propensity_model", root)
     return model, valid, root
 

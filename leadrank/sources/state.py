@@ -64,5 +64,5 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def save_state_table(spark: SparkSession, model, out_dir: str | None = None, name: str = "feature_state") -> str:
     """Write a fitted feature state as a Parquet table in a new run folder and return its path."""
     path = output_path(spark, name, out_dir)
-    model.state(spark).coalesce(1).write.parquet(path)
+    model.state(spark).write.parquet(path)
     return path

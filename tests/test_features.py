@@ -46,9 +46,9 @@ def _customers(spark, unlabelled_response):
 
 
 def test_state_ignores_unlabelled_rows(spark):
-    a = sorted(FeatureState().fit(_customers(spark, None)).state_rows, key=str)
+    a = sorted(FeatureState().fit(_customers(spark, None)).state(spark).collect(), key=str)
     b = sorted(FeatureState().fit(_customers(spark, None).withColumn(
-        "annual_premium", F.when(F.col("response").isNull(), F.lit(1e9)).otherwise(F.col("annual_premium")))).state_rows, key=str)
+        "annual_premium", F.when(F.col("response").isNull(), F.lit(1e9)).otherwise(F.col("annual_premium")))).state(spark).collect(), key=str)
     assert a == b
 
 
@@ -68,6 +68,14 @@ def test_unseen_channel_gets_prior_and_state_round_trips(spark, tmp_path):
     assert left == right
 
 
+def test_any_number_of_channels_is_encoded(spark):
+    df = spark.range(120_000).selectExpr(
+        "id", "'Male' AS gender", "30L AS age", "1D AS region_code", "cast(id AS double) AS policy_sales_channel", "cast(id % 97 AS double) AS annual_premium",
+        "10L AS vintage", "id % 2 AS response", "'Yes' AS vehicle_damage")
+    wrong = FeatureState().fit(df).transform(df).where("policy_sales_channel IS NULL OR policy_sales_channel <> response")
+    assert wrong.count() == 0
+
+
 def test_split_sizes_and_stability(spark):
     df = spark.range(1, 1001).select(F.col("id"), (F.col("id") % 9 == 0).cast("long").alias("response"))
     a = {r["id"]: r["part"] for r in S.train_validation_split(df, 7, 0.2).collect()}
