@@ -116,7 +116,7 @@ def fit_state(df: DataFrame, label: str = "response") -> tuple[list[tuple], Data
         F.avg(label).alias("prior"),
         F.count(F.lit(1)).alias("fit_rows"),
     ).first()
-    quart = exact_quantiles(rows, ROBUST_COLUMNS, [0.25, 0.5, 0.75])
+    quart = exact_quantiles(rows, ROBUST_COLUMNS, [0.25, 0.5, 0.75], stored=True)
     out: list[tuple] = []
     for c in MINMAX_COLUMNS:
         out.append((c, "minmax", None, None, stats[f"lo_{c}"], None, stats[f"hi_{c}"], None, stats[f"n_{c}"]))

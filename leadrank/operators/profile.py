@@ -97,7 +97,7 @@ def moments(df: DataFrame, columns: Sequence[str], medians: Mapping[str, float |
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Moments plus exact medians of each column."""
     df = df.select(*columns).checkpoint(eager=True)
-    q = exact_quantiles(df, columns, [0.5])
+    q = exact_quantiles(df, columns, [0.5], stored=True)
     return moments(df, columns, {c: q[c][0.5] for c in columns})
 
 
@@ -306,32 +306,38 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are non-null.
 
     r = population covariance / (population std of x * of y), computed on the
-    complete pairs; null when either std is 0 or fewer than 2 rows.  One wide
-    aggregation covers all unordered pairs; the ordered output mirrors them.
+    complete pairs; null when either std is 0 or fewer than 2 rows.  Rows are
+    grouped by which columns they lack, so one set of moments per group serves
+    all pairs; the driver merges these groups, of which only the few that occur
+    in the data exist.
     """
-    aggs = []
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        x = F.col(columns[i]).cast("double")
-        y = F.col(columns[j]).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.count_if(both).alias(f"n_{i}_{j}"),
-            F.covar_pop(xs, ys).alias(f"c_{i}_{j}"),
-            F.stddev_pop(xs).alias(f"sx_{i}_{j}"),
-            F.stddev_pop(ys).alias(f"sy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
+    k = len(columns)
+    x = [F.col(c).cast("double") for c in columns]
+    lacks = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in x])
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    groups = df.groupBy(lacks.alias("lacks")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(c) for c in x]).alias("means"),
+        F.array(*[F.covar_pop(x[i], x[j]) for i, j in pairs]).alias("covariances"),
+    ).collect()
     rows = []
-    for i, j in pairs:
-        n, c, sx, sy = (F.col(f"{p}_{i}_{j}") for p in ("n", "c", "sx", "sy"))
-        ok = (n >= 2) & (sx > 0) & (sy > 0)
-        r = F.when(ok, F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c / (sx * sy))))
-        rows.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), r.alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"), r.alias("r")))
-    return _as_long(wide, rows)
+    for at, (i, j) in enumerate(pairs):
+        parts = [(g["n"], g["means"][i], g["means"][j]) for g in groups if g["lacks"][i] == g["lacks"][j] == "0"]
+        n = sum(p[0] for p in parts)
+        r = None
+        if n >= 2:
+            mx, my = (sum(p[0] * p[s] for p in parts) / n for s in (1, 2))
+
+            def moment(a: int, b: int, ma: float, mb: float) -> float:
+                place = pairs.index((min(a, b), max(a, b)))
+                own = [g for g in groups if g["lacks"][i] == g["lacks"][j] == "0"]
+                return sum(g["n"] * (g["covariances"][place] + (g["means"][a] - ma) * (g["means"][b] - mb)) for g in own)
+
+            sxx, syy = moment(i, i, mx, mx), moment(j, j, my, my)
+            if sxx > 0 and syy > 0:
+                r = 1.0 if i == j else max(-1.0, min(1.0, moment(i, j, mx, my) / math.sqrt(sxx) / math.sqrt(syy)))
+        rows += [(columns[i], columns[j], r)] + [(columns[j], columns[i], r)] * (i != j)
+    return df.sparkSession.createDataFrame(rows, "x string, y string, r double")
 
 
 def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -49,11 +49,16 @@ def exact_quantiles(
     probs: Sequence[float],
     collect_limit: int = COLLECT_LIMIT,
     accuracy: int = SKETCH_ACCURACY,
+    stored: bool = False,
 ) -> dict[str, dict[float, float | None]]:
-    """Exact linearly interpolated quantiles of each column over its non-null values."""
+    """Exact linearly interpolated quantiles of each column over its non-null values.
+
+    ``stored`` says that ``df`` is a written table or a checkpoint, which the passes can read as it is.
+    """
     cols = list(columns)
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     # every pass below reads the same narrow projection, so it is written once
-    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).checkpoint(eager=True)
+    vals = vals if stored else vals.checkpoint(eager=True)
     eps = 3.0 / accuracy
     sketch_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
     first = vals.agg(
@@ -80,11 +85,11 @@ def exact_quantiles(
                 brackets[(i, r)] = [lo, hi]
 
     below, inside = _count_brackets(vals, cols, brackets)
-    for key, (lo, hi) in list(brackets.items()):
-        i, r = key
-        if not (below[key] <= r < below[key] + inside[key]):
-            brackets[key] = [first[f"lo_{i}"], first[f"hi_{i}"]]
-    below, inside = _count_brackets(vals, cols, brackets)
+    missed = {k: [first[f"lo_{k[0]}"], first[f"hi_{k[0]}"]] for k in brackets if not below[k] <= k[1] < below[k] + inside[k]}
+    if missed:
+        brackets.update(missed)
+        for known, new in zip((below, inside), _count_brackets(vals, cols, missed)):
+            known.update(new)
 
     while True:
         wide = {k: b for k, b in brackets.items() if inside[k] > collect_limit and b[0] < b[1]}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leadrank.operators.customers import normalize_labels
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.training import load_model
 from leadrank.sources.requests import RECORD_FIELDS, incomplete, parse_records, record_elements, scored_json, with_parsed_body
@@ -20,6 +21,11 @@ def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.drop("record")
 
 
+def clean_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all requests with canonical labels, as the model takes them."""
+    return normalize_labels(parse_records(read_table(spark, data_dir, "score_requests")))
+
+
 _DISTINCT = "r AS (SELECT DISTINCT request_id, received_at, sent_at, body FROM score_requests)"
 _ELEMENTS = f"""{_DISTINCT},
 p AS (
@@ -108,21 +114,18 @@ def score_records(spark: SparkSession, data_dir: str, records: DataFrame, out_di
 def score_json_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every customer record of the request payloads, scored, as JSON records.
 
-    Unparsable bodies are counted and set aside; empty payloads yield no records.
+    Unparsable bodies are set aside in one table and counted, with all requests, in another; empty payloads yield no
+    records.
     """
-    from leadrank.functions.labels import normalize_damage, normalize_gender, normalize_vehicle_age
-
-    raw = read_table(spark, data_dir, "score_requests")
-    rows = with_parsed_body(raw.dropDuplicates(["request_id"]))
-    bad_path = output_path(spark, f"unparsable_requests/{dataset_key(data_dir)}", out_dir)
-    rows.where(F.col("kind") == "malformed").select("request_id", "received_at", "body").write.parquet(bad_path)
-    recs = parse_records(raw).withColumns(
-        {
-            "gender": normalize_gender("gender"),
-            "vehicle_age": normalize_vehicle_age("vehicle_age"),
-            "vehicle_damage": normalize_damage("vehicle_damage"),
-        }
+    rows = with_parsed_body(read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"]))
+    seen = Observation()
+    counted = rows.observe(
+        seen, F.count(F.lit(1)).alias("requests"), F.count_if(F.col("kind") == "malformed").alias("unparsable")
     )
-    scored = score_records(spark, data_dir, recs, out_dir)
+    bad_path = output_path(spark, f"unparsable_requests/{dataset_key(data_dir)}", out_dir)
+    counted.where(F.col("kind") == "malformed").select("request_id", "received_at", "body").write.parquet(f"{bad_path}/bodies")
+    counts = [(seen.get["requests"], seen.get["unparsable"])]
+    spark.createDataFrame(counts, "requests long, unparsable long").coalesce(1).write.parquet(f"{bad_path}/counts")
+    scored = score_records(spark, data_dir, clean_request_records(spark, data_dir), out_dir)
     path = output_path(spark, f"scored_requests/{dataset_key(data_dir)}", out_dir)
     return write_table(scored, path)

@@ -73,10 +73,11 @@ def _registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     return os.path.join(out_dir or output_root(spark), "propensity", dataset_key(data_dir), "registry")
 
 
-def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[PipelineModel, DataFrame, str]:
-    """Fit the deployed boosted-tree pipeline on the training part; save it and its state in a new folder.
+def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Fit the deployed boosted-tree pipeline on the training part; save it in a new folder and return that.
 
-    The folder is registered, so scoring jobs find the latest saved model.
+    Beside the model lie its feature state and the scores that the reloaded model gives the validation part.  The folder
+    is registered, so scoring jobs find the latest saved model.
     """
     split = labelled_split(spark, data_dir)
     train, valid = _parts(split)
@@ -84,29 +85,30 @@ def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     root = output_path(spark, f"propensity/{dataset_key(data_dir)}", out_dir)
     model.write().save(f"{root}/model")
     model.stages[0].state(spark).write.parquet(f"{root}/feature_state")
+    _scored(PipelineModel.load(f"{root}/model"), valid).write.parquet(f"{root}/validation_scores")
     register(spark, _registry(spark, data_dir, out_dir), "propensity_model", root)
-    return model, valid, root
+    return root
 
 
-def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
-    """The latest saved propensity pipeline of this data set, trained first when none is saved."""
+def model_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the latest saved propensity model of this data set, trained first when none is saved."""
     root = latest(spark, _registry(spark, data_dir, out_dir), "propensity_model")
-    if root is None:
-        _, _, root = train_and_save(spark, data_dir, out_dir)
-    return PipelineModel.load(f"{root}/model")
+    return train_and_save(spark, data_dir, out_dir) if root is None else root
 
 
-def model_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Folder of the latest saved propensity model (training one when none exists)."""
-    load_model(spark, data_dir, out_dir)
-    return latest(spark, _registry(spark, data_dir, out_dir), "propensity_model")
+def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
+    """The pipeline in ``model_folder``."""
+    return PipelineModel.load(f"{model_folder(spark, data_dir, out_dir)}/model")
+
+
+def score_rows(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with the pipeline saved in ``folder``."""
+    return PipelineModel.load(f"{folder}/model").transform(rows)
 
 
 def train_propensity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the deployed model on 80% of labelled customers; score the held-out 20% with the reloaded model."""
-    _, valid, root = train_and_save(spark, data_dir, out_dir)
-    reloaded = PipelineModel.load(f"{root}/model")
-    return _scored(reloaded, valid)
+    return spark.read.parquet(f"{train_and_save(spark, data_dir, out_dir)}/validation_scores")
 
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +172,8 @@ def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Capture at 20,000 and 40,000 calls and calls to reach 80% on the deployed model's validation ranking."""
-    _, valid, root = train_and_save(spark, data_dir, out_dir)
-    scored = _scored(PipelineModel.load(f"{root}/model"), valid)
-    ranked = rank_by_score(scored, [])
+    root = train_and_save(spark, data_dir, out_dir)
+    ranked = rank_by_score(spark.read.parquet(f"{root}/validation_scores"), [])
     ranked.select("rank", "id", "score", "response", "hits", "rows_total", "hits_total").write.parquet(f"{root}/validation_ranking")
     ranked = spark.read.parquet(f"{root}/validation_ranking")
     cap = M.capture_at_budget(ranked, BUDGETS, group=[])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadrank.plans import evaluation, extract, preparation, profiling, requests
+from leadrank.plans import evaluation, extract, monitoring, preparation, profiling, requests
 from tests.helpers import assert_same, duck, scale_dir
 
 JOBS = {
@@ -55,6 +55,9 @@ JOBS = {
     "repeated_stratified_folds": (preparation.repeated_stratified_folds, preparation.REPEATED_STRATIFIED_FOLDS_SQL),
     "parse_request_records": (requests.parse_request_records, requests.PARSE_REQUEST_RECORDS_SQL),
     "request_payload_audit": (requests.request_payload_audit, requests.REQUEST_PAYLOAD_AUDIT_SQL),
+    "source_table_audit": (monitoring.source_table_audit, monitoring.SOURCE_TABLE_AUDIT_SQL),
+    "request_input_drift": (monitoring.request_input_drift, monitoring.REQUEST_INPUT_DRIFT_SQL),
+    "score_calibration": (monitoring.score_calibration, monitoring.SCORE_CALIBRATION_SQL),
 }
 
 
