@@ -216,6 +216,22 @@ def roc_auc(scored: DataFrame, group: Sequence[str] = ("model",)) -> DataFrame:
     return out.select(*group, (F.col("positives") + F.col("negatives")).alias("rows"), "positives", auc.alias("roc_auc"))
 
 
+def leaderboard(ranked: DataFrame, k: float = 0.3) -> DataFrame:
+    """Per model of one ranking: rows, positives, precision, recall and F1 at ``k``, and exact ROC AUC.
+
+    A score's last rank knows the positives at or above it, so the area needs no second ranking.
+    """
+    positive = F.col("response") == 1
+    scores = ranked.groupBy("model", "score").agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"), F.max("hits").alias("tp")
+    )
+    area = F.col("neg").cast("double") * (F.col("tp").cast("double") - F.col("pos") / 2.0)
+    auc = scores.groupBy("model").agg((F.sum(area) / F.nullif(F.sum("pos").cast("double") * F.sum("neg"), F.lit(0.0))).alias("roc_auc"))
+    return metrics_at_k(ranked, k=k).join(auc, "model").select(
+        "model", "rows", "positives", "precision_at_k", "recall_at_k", "f1_at_k", "roc_auc"
+    )
+
+
 def approx_roc_auc(scored: DataFrame, group: Sequence[str] = ("model",), bins: int = 1 << 16) -> DataFrame:
     """ROC AUC from scores binned into ``bins`` equal-width bins over each group's range.
 

@@ -87,12 +87,7 @@ FROM s"""
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored model: rows, positives, precision/recall/F1 at 30% and ROC AUC."""
-    labelled = _labelled(spark, data_dir)
-    at = M.metrics_at_k(rank_by_score(labelled, ["model"]), k=K)
-    auc = M.roc_auc(labelled).select("model", "roc_auc")
-    return at.join(auc, "model", "left").select(
-        "model", "rows", "positives", "precision_at_k", "recall_at_k", "f1_at_k", "roc_auc"
-    )
+    return M.leaderboard(_ranked(spark, data_dir), K)
 
 
 MODEL_LEADERBOARD_SQL = f"""WITH {RANKED_SCORES_CTE},

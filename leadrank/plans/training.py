@@ -152,10 +152,7 @@ def approx_knn_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(scored: DataFrame) -> DataFrame:
     """Per model: rows, positives, metrics at 30% and ROC AUC of scored validation rows."""
-    scored = scored.where(F.col("score").isNotNull())
-    at = M.metrics_at_k(rank_by_score(scored, ["model"]), k=K)
-    auc = M.roc_auc(scored).select("model", "roc_auc")
-    return at.join(auc, "model").select("model", "rows", "positives", "precision_at_k", "recall_at_k", "f1_at_k", "roc_auc")
+    return M.leaderboard(rank_by_score(scored.where(F.col("score").isNotNull()), ["model"]), K)
 
 
 def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
