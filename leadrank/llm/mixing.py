@@ -190,10 +190,19 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as many times as the mix takes it, rounded; at least once if any of it is taken."""
-    taken = mixture(docs).groupBy("doc_id").agg(F.avg(F.col("taken") / F.greatest("size", F.lit(1))).alias("#times"))
-    times = F.when(F.col("#times") > 0, F.greatest(F.lit(1), F.round("#times"))).otherwise(0).cast("int")
-    joined = docs.withColumn("#id", F.col("doc_id").cast("long")).join(taken.withColumnRenamed("doc_id", "#doc"), F.col("#id").eqNullSafe(F.col("#doc")))
+    """The documents of the mix, each as many times as the mix takes it, so that its sources meet their targets.
+
+    A document of which the mix takes 1.3 times its words is there once, and with a probability of 0.3 once more.  The
+    draw depends on the document alone, so the same documents give the same copies.
+    """
+    taken = mixture(docs).groupBy("doc_id", "source").agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("#times"))
+    same = F.col("#id").eqNullSafe(F.col("#doc")) & F.col("#from").eqNullSafe(F.col("#source"))
+    joined = docs.withColumns({"#id": F.col("doc_id").cast("long"), "#from": F.col("source").cast("string")}).join(
+        taken.withColumnsRenamed({"doc_id": "#doc", "source": "#source"}), same
+    )
+    # rows that share an id, or have none, are told apart by their text
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), F.lit("copies"), "#id", "text"), F.lit(1 << 31)) / (1 << 31)
+    times = F.floor(F.col("#times") + drawn).cast("int")
     return joined.where(times > 0).withColumn("#copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 

@@ -147,6 +147,19 @@ def test_mixture_meets_its_targets(spark):
     assert all(abs(taken[s] - t) <= 0.03 * t + 64 for s, t in target.items())
 
 
+def test_mixed_documents_meet_the_targets(spark):
+    # sources far above and below their targets, in documents of several blocks; some rows share an id or have none
+    count = {"a": 2500, "b": 900, "c": 400, "d": 1200, None: 300}
+    sources = [s for s, n in count.items() for _ in range(n)]
+    rows = [(None if i % 50 == 0 else i - i % 40 % 2, "w " * RANDOM.randint(1, 700), s) for i, s in enumerate(sources)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mixing.mixture(frame).select("source", "target").distinct().collect()}
+    out = mixing.mixed_documents(frame)
+    size = {r[0]: r[1] for r in out.groupBy("source").agg(F.sum(F.length("text") / 2)).collect()}
+    assert out.columns == frame.columns and size.keys() == target.keys()
+    assert {s: size[s] / t for s, t in target.items()} == pytest.approx(dict.fromkeys(target, 1.0), abs=0.1)
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 5, 64, 1000):
         at = np.arange(n)
