@@ -4,6 +4,10 @@ Each tree halves the space again and again at the median of a random projection.
 priority queue, always opening the branch whose border is closest to the query, until it has opened enough leaves.  The
 vectors in these leaves are then ranked by their exact inner product.
 
+How many leaves that takes depends on the vectors: few if they form clusters, a good part of the table if they don't.  So
+the true neighbours of some query vectors are found first, and as many leaves are opened as hold nearly all of them.
+Where comparing every vector costs no more than reading so many leaves, every vector is compared and nothing is missed.
+
 The trees are built on a bounded sample; every vector is indexed.  Equal vectors are one entry of the index, with as
 many of their ids as any result can hold, so a vector that repeats a million times costs what a single one does.
 Vectors get one more coordinate that makes all lengths equal, which turns the largest inner product into the smallest angle.
@@ -26,11 +30,15 @@ from leadrank.llm.store import table, written
 #: Vectors that the trees are built on, at most.
 SAMPLE = 20_000
 TREES = 8
-#: Leaves that a search opens, over all trees, and the vectors wanted in a leaf.  Vectors without clusters need many:
-#: 50,000 random directions in 64 dimensions are found with a recall of about 0.95.
-OPENED = 256
+#: Vectors wanted in a leaf, and leaves that a search opens at least, over all trees.
 LEAF = 256
-#: Vectors that one task compares at once: neighbouring leaves of one tree.
+OPENED = 256
+#: Share of the true neighbours that must lie in the opened leaves, measured on so many query vectors.
+RECALL = 0.95
+PROBES = 100
+#: Reading a vector from a leaf takes about as long as comparing so many in one matrix product.
+SCATTERED = 8
+#: Vectors that one task compares at once: neighbouring leaves of one tree, or a block of the table.
 BRANCH = 65_536
 
 
@@ -93,6 +101,52 @@ def open_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tupl
     return out
 
 
+def leaves_to_open(forest: list[Tree], probes: list[tuple[np.ndarray, np.ndarray]], most: int) -> int | None:
+    """The fewest leaves that hold ``RECALL`` of all true neighbours; None if ``most`` leaves don't.
+
+    ``probes`` are pairs of a query and the matrix of its neighbours.
+    """
+    needed = []
+    for query, near in probes:
+        turn = {leaf: i for i, leaf in enumerate(open_leaves(forest, query, most), 1)}
+        needed += list(np.min([[turn.get((t, leaf), most + 1) for leaf in tree.leaf_of(near)] for t, tree in enumerate(forest)], 0))
+    leaves = int(sorted(needed)[int(np.ceil(RECALL * len(needed))) - 1]) if needed else 1
+    return leaves if leaves <= most else None
+
+
+def _largest(scores: np.ndarray, count: int, slack: float) -> np.ndarray:
+    """Where the ``count`` largest scores are, and all that are less than ``slack`` below them."""
+    some = scores[::16]  # sets a first bar that few scores pass
+    rows = np.flatnonzero(scores >= np.partition(some, -count)[-count] - slack) if len(some) > count else np.arange(len(scores))
+    return rows[scores[rows] >= np.partition(scores[rows], -count)[-count] - slack] if len(rows) > count else rows
+
+
+def compare_all(entries: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """For every vector of ``asked``, the ``k`` + 1 entries with the largest inner product in each block of ``entries``."""
+    blocks = max(-(-entries.count() // BRANCH), 4 * entries.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1, -(-asked.count() // BRANCH))
+    one_of = lambda n: F.pmod(F.xxhash64("entry"), F.lit(n)).cast("int")
+    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def compare(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(members) and len(asking):
+            matrix, entry = np.stack(members["embedding"]), members["entry"].to_numpy()
+            queries, who = np.stack(asking["embedding"]), asking["entry"].to_numpy()
+            slack = 1e-12 * np.sqrt((matrix**2).sum(1).max() * (queries**2).sum(1))  # for rounding, which the exact sums settle
+            for start in range(0, len(who), 64):
+                for i, scores in enumerate(queries[start : start + 64] @ matrix.T, start):
+                    rows = _largest(scores, k + 1, slack[i])
+                    score = (matrix[rows] * queries[i]).sum(1)
+                    best = np.lexsort((entry[rows], -score))[: k + 1]
+                    out.append((np.full(len(best), who[i]), entry[rows][best], score[best]))
+        return pd.DataFrame(dict(zip(("asking", "entry", "score"), map(np.concatenate, zip(*out)))))
+
+    members = entries.select("entry", "embedding", one_of(blocks).alias("block"), each_of(parts).alias("part"))
+    asking = asked.select("entry", "embedding", each_of(blocks).alias("block"), one_of(parts).alias("part"))
+    return members.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(compare, "asking long, entry long, score double")
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
@@ -104,33 +158,38 @@ def _usable(vector: str):
     return F.col(vector).isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
 
 
-def nearest(vectors: DataFrame, queries, k: int = 20, opened: int = OPENED) -> DataFrame:
-    """The ``k`` rows with the largest inner product found for each query row.
+def _probes(entries: DataFrame, asked: DataFrame, k: int, lift) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Some of the vectors of ``asked``, each with the matrix of its ``k`` true neighbours."""
+    some = written(asked.orderBy(F.xxhash64("entry", F.lit("probe")), "entry").limit(PROBES), "probes")
+    best = Window.partitionBy("asking").orderBy(F.desc("score"), "entry")
+    near = compare_all(entries, some, k).where("asking <> entry").withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
+    near = near.select("asking", "entry").join(entries.select("entry", "embedding"), "entry").toArrow()
+    asking, vectors = near.column("asking").to_numpy(), lift(_matrix(near.column("embedding")))
+    some = some.toArrow()
+    return [
+        (np.append(q, 0.0), vectors[asking == who])
+        for who, q in zip(some.column("entry").to_numpy(), _matrix(some.column("embedding")))
+        if (asking == who).any()
+    ]
 
-    ``vectors`` has ``vec_id`` (integer) and ``embedding`` (an array of numbers; the most frequent length counts);
-    ``queries`` is a condition on its columns that picks the query rows.  Returns query_id, rank from 1, vec_id and
-    score, in double precision; ties go to the smaller vec_id and a row isn't its own neighbour.  Rows take no part if
-    vec_id is null or the vector is null, empty, all zero, of another length, or holds a null or non-finite component.
-    Fewer rows than ``k``: all that are found.  A repeated vec_id is one row.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.where(F.col("vec_id").isNotNull() & _usable("embedding")).withColumn("asks", F.coalesce(queries, F.lit(False)))
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "asks")
-    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("embedding") == usual["n"])
-    # no result needs more than the k + 1 smallest ids of equal vectors
-    by_vector = Window.partitionBy("embedding").orderBy("vec_id")
-    ids = rows.select("embedding", "vec_id").distinct().withColumn("nth", F.row_number().over(by_vector)).where(F.col("nth") <= k + 1)
-    entries = written(ids.groupBy("embedding").agg(F.min("vec_id").alias("entry"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+
+def _candidates(entries: DataFrame, asked: DataFrame, k: int, opened: int | None) -> DataFrame:
+    """asking, entry and score of the best entries found for every vector of ``asked``, from each place searched."""
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     n, longest = entries.agg(F.count("*"), F.max(length)).first()
+    if opened is None and n <= SCATTERED * OPENED * LEAF:
+        return compare_all(entries, asked, k)
     sample = _matrix(entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).select("embedding").toArrow().column(0))
     lift = lambda m: np.hstack([m, np.sqrt(np.maximum(longest - (m**2).sum(1, keepdims=True), 0.0))])
     random = np.random.default_rng(5)
     forest = [grow(lift(sample), max(2.0, LEAF * len(sample) / n), random) for _ in range(TREES)]
-    per_branch = max(1, int(BRANCH * min(len(t.normals) + 1 for t in forest) / n))  # leaves
+    leaves = min(len(t.normals) + 1 for t in forest)
+    if opened is None:
+        needed = leaves_to_open(forest, _probes(entries, asked, k, lift), leaves // SCATTERED)
+        if needed is None:
+            return compare_all(entries, asked, k)
+        opened = max(OPENED, needed)
+    per_branch = max(1, int(BRANCH * leaves / n))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,17 +226,43 @@ def nearest(vectors: DataFrame, queries, k: int = 20, opened: int = OPENED) -> D
                 out.append(pd.DataFrame({"asking": who, "entry": entry[rows][best], "score": score[best]}))
         return pd.concat(out)
 
-    asking = rows.where("asks").select("embedding", F.col("vec_id").alias("query_id")).distinct()
-    asked = entries.join(asking.select("embedding").distinct(), "embedding", "left_semi").select("entry", "embedding")
     index = entries.select("entry", "embedding").mapInArrow(
         place, "tree long, branch long, leaf long, entry long, embedding array<double>"
     )
     opened_by = asked.mapInArrow(ask, "tree long, branch long, leaves array<long>, entry long, embedding array<double>")
-    found = (
+    return (
         index.groupBy("tree", "branch")
         .cogroup(opened_by.groupBy("tree", "branch"))
         .applyInPandas(compare, "asking long, entry long, score double")
         .distinct()
+    )
+
+
+def nearest(vectors: DataFrame, queries, k: int = 20, opened: int | None = None) -> DataFrame:
+    """The ``k`` rows with the largest inner product found for each query row.
+
+    ``vectors`` has ``vec_id`` (integer) and ``embedding`` (an array of numbers; the most frequent length counts);
+    ``queries`` is a condition on its columns that picks the query rows.  Returns query_id, rank from 1, vec_id and
+    score, in double precision; ties go to the smaller vec_id and a row isn't its own neighbour.  Rows take no part if
+    vec_id is null or the vector is null, empty, all zero, of another length, or holds a null or non-finite component.
+    Fewer rows than ``k``: all that are found.  A repeated vec_id is one row.  ``opened`` sets how many leaves a search
+    opens; without it, as many as the vectors need.
+    """
+    spark = vectors.sparkSession
+    rows = vectors.where(F.col("vec_id").isNotNull() & _usable("embedding")).withColumn("asks", F.coalesce(queries, F.lit(False)))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "asks")
+    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    if usual is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.where(F.size("embedding") == usual["n"])
+    # no result needs more than the k + 1 smallest ids of equal vectors
+    by_vector = Window.partitionBy("embedding").orderBy("vec_id")
+    ids = rows.select("embedding", "vec_id").distinct().withColumn("nth", F.row_number().over(by_vector)).where(F.col("nth") <= k + 1)
+    entries = written(ids.groupBy("embedding").agg(F.min("vec_id").alias("entry"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+    asking = rows.where("asks").select("embedding", F.col("vec_id").alias("query_id")).distinct()
+    asked = written(entries.join(asking.select("embedding").distinct(), "embedding", "left_semi").select("entry", "embedding"), "asked-vectors")
+    found = (
+        _candidates(entries, asked, k, opened)
         .withColumn("nth", F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("score"), "entry")))
         .where(F.col("nth") <= k + 1)
     )

@@ -257,6 +257,23 @@ def test_neighbours_against_all_pairs(spark):
         assert found == [i for i in np.lexsort((np.arange(400), -score)) if i != q][:10]
 
 
+@pytest.mark.parametrize("spread, least", [(0.05, 4), (3.0, 4), (3.0, None)])
+def test_neighbours_are_found_in_tables_of_many_leaves(spark, monkeypatch, spread, least):
+    """Vectors in clusters, for which few leaves are opened, and without: small leaves stand for a large table."""
+    monkeypatch.setattr(neighbours, "LEAF", 4)
+    if least:
+        monkeypatch.setattr(neighbours, "OPENED", least)
+    random = np.random.default_rng(4)
+    matrix = random.normal(size=(200, 24))[np.arange(6000) % 200] + spread * random.normal(size=(6000, 24))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    true = {q: set(np.argsort(-(matrix @ matrix[q]))[:21]) - {q} for q in range(0, 6000, 20)}
+    assert sum(len(got[q] & t) for q, t in true.items()) >= 0.9 * 20 * len(true)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert jaccard.near_duplicates(empty).count() == 0
     assert decontamination.find_passages(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
