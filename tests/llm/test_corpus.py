@@ -225,6 +225,57 @@ modification, are permitted provided that the following conditions are met:
     assert got == [["GPL-3.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"], ["MIT"]]
 
 
+def test_common_licenses_are_told_apart(spark):
+    two = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    advertising = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+     This product includes software developed by the University.
+"""
+    names = """3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    three = two + names.format("the copyright holder")
+    gnu = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} as published by the Free Software Foundation{} either
+ * version {} of the License, or (at your option) any later version."""
+    kernel = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    cases = [
+        (two, ["BSD-2-Clause"]),
+        (three, ["BSD-3-Clause"]),
+        (two + names.format("Example Inc."), ["BSD-3-Clause"]),
+        (three + "\n" + three, ["BSD-3-Clause"]),
+        (three + "\n" + two, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (two + advertising + names.format("the University"), ["BSD-4-Clause"]),
+        (gnu.format("program", "General Public License", ";", "2"), ["GPL-2.0-or-later"]),
+        (gnu.format("program", "General Public License", ",", "3"), ["GPL-3.0-or-later"]),
+        (gnu.format("library", "Lesser General Public License", ";", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("library", "Library General Public License", ";", "2"), ["LGPL-2.0-or-later"]),
+        (gnu.format("program", "Affero General Public License", ",", "3"), ["AGPL-3.0-or-later"]),
+        (kernel, ["GPL-2.0-only"]),
+        (mpl, ["MPL-2.0"]),
+        (isc, ["ISC"]),
+    ]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r.licenses for r in licenses.scan_licenses(frame).orderBy("doc_id").collect()] == [found for _, found in cases]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_section_tokens_add_up(docs, texts):
     encoding, lengths = tokens._encoding(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
