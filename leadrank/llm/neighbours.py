@@ -5,8 +5,8 @@ priority queue, always opening the branch whose border is closest to the query,
 vectors in these leaves are then ranked by their exact inner product.
 
 How many leaves that takes depends on the vectors: few if they form clusters, a good part of the table if they don't.  So
-the true neighbours of some query vectors are found first, and as many leaves are opened as hold nearly all of them.
-Where comparing every vector costs no more than reading so many leaves, every vector is compared and nothing is missed.
+the true neighbours of a fixed number of query vectors are found first, and every search opens as many leaves as hold
+nearly all of them.
 
 The trees are built on a bounded sample; every vector is indexed.  Equal vectors are one entry of the index, with as
 many of their ids as any result can hold, so a vector that repeats a million times costs what a single one does.
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadrank.llm.store import table, written
+from leadrank.llm.vectors import finite, matrix, of_usual_length, ranked_answers
 
 #: Vectors that the trees are built on, at most.
 SAMPLE = 20_000
@@ -36,8 +37,6 @@ OPENED = 256
 #: Share of the true neighbours that must lie in the opened leaves, measured on so many query vectors.
 RECALL = 0.95
 PROBES = 100
-#: Reading a vector from a leaf takes about as long as comparing so many in one matrix product.
-SCATTERED = 8
 #: Vectors that one task compares at once: neighbouring leaves of one tree, or a block of the table.
 BRANCH = 65_536
 
@@ -101,17 +100,24 @@ def open_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tupl
     return out
 
 
-def leaves_to_open(forest: list[Tree], probes: list[tuple[np.ndarray, np.ndarray]], most: int) -> int | None:
-    """The fewest leaves that hold ``RECALL`` of all true neighbours; None if ``most`` leaves don't.
+def leaves_to_open(forest: list[Tree], probes: list[tuple[np.ndarray, np.ndarray]], least: int) -> int:
+    """The fewest leaves, but at least ``least``, that hold ``RECALL`` of all true neighbours.
 
-    ``probes`` are pairs of a query and the matrix of its neighbours.
+    ``probes`` are pairs of a query and the matrix of its neighbours.  Every neighbour is in some leaf of each tree, so
+    opening more and more leaves finds them all in the end.
     """
-    needed = []
-    for query, near in probes:
-        turn = {leaf: i for i, leaf in enumerate(open_leaves(forest, query, most), 1)}
-        needed += list(np.min([[turn.get((t, leaf), most + 1) for leaf in tree.leaf_of(near)] for t, tree in enumerate(forest)], 0))
-    leaves = int(sorted(needed)[int(np.ceil(RECALL * len(needed))) - 1]) if needed else 1
-    return leaves if leaves <= most else None
+    every = sum(len(tree.normals) + 1 for tree in forest)
+    most = least
+    while most < every:
+        needed = []
+        for query, near in probes:
+            turn = {leaf: i for i, leaf in enumerate(open_leaves(forest, query, most), 1)}
+            needed += list(np.min([[turn.get((t, leaf), most + 1) for leaf in tree.leaf_of(near)] for t, tree in enumerate(forest)], 0))
+        leaves = int(sorted(needed)[int(np.ceil(RECALL * len(needed))) - 1]) if needed else 1
+        if leaves <= most:
+            return max(least, leaves)
+        most *= 2
+    return every
 
 
 def _largest(scores: np.ndarray, count: int, slack: float) -> np.ndarray:
@@ -122,7 +128,10 @@ def _largest(scores: np.ndarray, count: int, slack: float) -> np.ndarray:
 
 
 def compare_all(entries: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """For every vector of ``asked``, the ``k`` + 1 entries with the largest inner product in each block of ``entries``."""
+    """For every vector of ``asked``, the ``k`` + 1 entries with the largest inner product in each block of ``entries``.
+
+    This measures the index on a few query vectors; no search is answered by it.
+    """
     blocks = max(-(-entries.count() // BRANCH), 4 * entries.sparkSession.sparkContext.defaultParallelism)
     parts = max(1, -(-asked.count() // BRANCH))
     one_of = lambda n: F.pmod(F.xxhash64("entry"), F.lit(n)).cast("int")
@@ -131,13 +140,13 @@ def compare_all(entries: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     def compare(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(members) and len(asking):
-            matrix, entry = np.stack(members["embedding"]), members["entry"].to_numpy()
+            vectors, entry = np.stack(members["embedding"]), members["entry"].to_numpy()
             queries, who = np.stack(asking["embedding"]), asking["entry"].to_numpy()
-            slack = 1e-12 * np.sqrt((matrix**2).sum(1).max() * (queries**2).sum(1))  # for rounding, which the exact sums settle
+            slack = 1e-12 * np.sqrt((vectors**2).sum(1).max() * (queries**2).sum(1))  # for rounding, which the exact sums settle
             for start in range(0, len(who), 64):
-                for i, scores in enumerate(queries[start : start + 64] @ matrix.T, start):
+                for i, scores in enumerate(queries[start : start + 64] @ vectors.T, start):
                     rows = _largest(scores, k + 1, slack[i])
-                    score = (matrix[rows] * queries[i]).sum(1)
+                    score = (vectors[rows] * queries[i]).sum(1)
                     best = np.lexsort((entry[rows], -score))[: k + 1]
                     out.append((np.full(len(best), who[i]), entry[rows][best], score[best]))
         return pd.DataFrame(dict(zip(("asking", "entry", "score"), map(np.concatenate, zip(*out)))))
@@ -147,28 +156,17 @@ def compare_all(entries: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     return members.groupBy("block", "part").cogroup(asking.groupBy("block", "part")).applyInPandas(compare, "asking long, entry long, score double")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
-
-
-def _usable(vector: str):
-    """Vectors without null or non-finite components, not all zero."""
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return F.col(vector).isNotNull() & ~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0)
-
-
 def _probes(entries: DataFrame, asked: DataFrame, k: int, lift) -> list[tuple[np.ndarray, np.ndarray]]:
     """Some of the vectors of ``asked``, each with the matrix of its ``k`` true neighbours."""
     some = written(asked.orderBy(F.xxhash64("entry", F.lit("probe")), "entry").limit(PROBES), "probes")
     best = Window.partitionBy("asking").orderBy(F.desc("score"), "entry")
     near = compare_all(entries, some, k).where("asking <> entry").withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
     near = near.select("asking", "entry").join(entries.select("entry", "embedding"), "entry").toArrow()
-    asking, vectors = near.column("asking").to_numpy(), lift(_matrix(near.column("embedding")))
+    asking, vectors = near.column("asking").to_numpy(), lift(matrix(near.column("embedding")))
     some = some.toArrow()
     return [
         (np.append(q, 0.0), vectors[asking == who])
-        for who, q in zip(some.column("entry").to_numpy(), _matrix(some.column("embedding")))
+        for who, q in zip(some.column("entry").to_numpy(), matrix(some.column("embedding")))
         if (asking == who).any()
     ]
 
@@ -177,23 +175,18 @@ def _candidates(entries: DataFrame, asked: DataFrame, k: int, opened: int | None
     """asking, entry and score of the best entries found for every vector of ``asked``, from each place searched."""
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     n, longest = entries.agg(F.count("*"), F.max(length)).first()
-    if opened is None and n <= SCATTERED * OPENED * LEAF:
-        return compare_all(entries, asked, k)
-    sample = _matrix(entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).select("embedding").toArrow().column(0))
+    sample = matrix(entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).select("embedding").toArrow().column(0))
     lift = lambda m: np.hstack([m, np.sqrt(np.maximum(longest - (m**2).sum(1, keepdims=True), 0.0))])
     random = np.random.default_rng(5)
     forest = [grow(lift(sample), max(2.0, LEAF * len(sample) / n), random) for _ in range(TREES)]
     leaves = min(len(t.normals) + 1 for t in forest)
     if opened is None:
-        needed = leaves_to_open(forest, _probes(entries, asked, k, lift), leaves // SCATTERED)
-        if needed is None:
-            return compare_all(entries, asked, k)
-        opened = max(OPENED, needed)
+        opened = leaves_to_open(forest, _probes(entries, asked, k, lift), OPENED)
     per_branch = max(1, int(BRANCH * leaves / n))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lifted = lift(_matrix(batch.column("embedding")))
+            lifted = lift(matrix(batch.column("embedding")))
             for t, tree in enumerate(forest):
                 leaf = tree.leaf_of(lifted)
                 where = [pa.array(np.full(len(leaf), t)), pa.array(leaf // per_branch), pa.array(leaf)]
@@ -202,7 +195,7 @@ def _candidates(entries: DataFrame, asked: DataFrame, k: int, opened: int | None
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for i, q in enumerate(_matrix(batch.column("embedding"))):
+            for i, q in enumerate(matrix(batch.column("embedding"))):
                 found: dict[tuple[int, int], list[int]] = {}
                 for t, leaf in open_leaves(forest, np.append(q, 0.0), opened):
                     found.setdefault((t, leaf // per_branch), []).append(leaf)
@@ -215,13 +208,13 @@ def _candidates(entries: DataFrame, asked: DataFrame, k: int, opened: int | None
         out = [pd.DataFrame({"asking": np.zeros(0, np.int64), "entry": np.zeros(0, np.int64), "score": np.zeros(0)})]
         if len(members) and len(asking):
             members = members.sort_values(["leaf", "entry"])
-            matrix, entry, leaf = np.stack(members["embedding"]), members["entry"].to_numpy(), members["leaf"].to_numpy()
+            vectors, entry, leaf = np.stack(members["embedding"]), members["entry"].to_numpy(), members["leaf"].to_numpy()
             for who, q, leaves in zip(asking["entry"], asking["embedding"], asking["leaves"]):
                 low, high = np.searchsorted(leaf, leaves), np.searchsorted(leaf, leaves, "right")
                 rows = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
                 if len(rows) > 4 * k + 8:  # a margin for rounding, which the exact sums below settle
-                    rows = rows[np.argpartition(-(matrix[rows] @ q), 2 * k + 4)[: 2 * k + 4]]
-                score = (matrix[rows] * q).sum(1)
+                    rows = rows[np.argpartition(-(vectors[rows] @ q), 2 * k + 4)[: 2 * k + 4]]
+                score = (vectors[rows] * q).sum(1)
                 best = np.lexsort((entry[rows], -score))[: k + 1]
                 out.append(pd.DataFrame({"asking": who, "entry": entry[rows][best], "score": score[best]}))
         return pd.concat(out)
@@ -248,36 +241,12 @@ def nearest(vectors: DataFrame, queries, k: int = 20, opened: int | None = None)
     Fewer rows than ``k``: all that are found.  A repeated vec_id is one row.  ``opened`` sets how many leaves a search
     opens; without it, as many as the vectors need.
     """
-    spark = vectors.sparkSession
-    rows = vectors.where(F.col("vec_id").isNotNull() & _usable("embedding")).withColumn("asks", F.coalesce(queries, F.lit(False)))
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "asks")
-    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("embedding") == usual["n"])
-    # no result needs more than the k + 1 smallest ids of equal vectors
-    by_vector = Window.partitionBy("embedding").orderBy("vec_id")
-    ids = rows.select("embedding", "vec_id").distinct().withColumn("nth", F.row_number().over(by_vector)).where(F.col("nth") <= k + 1)
-    entries = written(ids.groupBy("embedding").agg(F.min("vec_id").alias("entry"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    asking = rows.where("asks").select("embedding", F.col("vec_id").alias("query_id")).distinct()
-    asked = written(entries.join(asking.select("embedding").distinct(), "embedding", "left_semi").select("entry", "embedding"), "asked-vectors")
-    found = (
-        _candidates(entries, asked, k, opened)
-        .withColumn("nth", F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("score"), "entry")))
-        .where(F.col("nth") <= k + 1)
-    )
-    found = found.join(entries.select("entry", "ids"), "entry").select("asking", "score", F.explode("ids").alias("vec_id"))
-    best = Window.partitionBy("asking").orderBy(F.desc("score"), "vec_id")
-    found = written(found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1).drop("nth"), "neighbours")
-    own = asking.join(entries.select("embedding", F.col("entry").alias("asking")), "embedding").select("query_id", "asking")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        own.join(found, "asking")
-        .where("vec_id <> query_id")
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    usable = F.col("vec_id").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0)
+    rows = vectors.where(usable).withColumn("asks", F.coalesce(queries, F.lit(False)))
+    rows = of_usual_length(rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "asks"))
+    if rows is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return ranked_answers(rows, k, lambda entries, asked: _candidates(entries, asked, k, opened))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
