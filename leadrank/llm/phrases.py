@@ -29,8 +29,8 @@ LEAST = 30
 INSIDE = 80
 BEST = 2000
 NO_LANG = "und"
-#: Words that a task counts before it passes the counts on.
-CHUNK = 4_000_000
+#: Words that a task counts before it passes the counts on; with their texts they take about 100 bytes each.
+CHUNK = 1_000_000
 #: Bits of the filter of frequent pairs that every task gets: 4 MB, whatever the number of pairs.
 FILTER_BITS = 1 << 25
 
@@ -92,7 +92,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         held.append(chunk.sequence_hashes(2)[chunk.same])
         size += len(held[-1])
-        if size >= CHUNK:
+        if size >= 2 * CHUNK:  # hashes only
             yield counted()
             size = 0
     if size:

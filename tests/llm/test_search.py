@@ -86,7 +86,7 @@ def phrases_by_hand(docs, least, inside, best):
     return sorted(out)
 
 
-@pytest.mark.parametrize("chunk", [50, 4_000_000])
+@pytest.mark.parametrize("chunk", [50, 1_000_000])
 def test_phrases_match_a_plain_count(spark, monkeypatch, chunk):
     monkeypatch.setattr(phrases, "CHUNK", chunk)
     said = ["New York", "of the", "été à  la\tmode", "Ha ha ha ha ha", "in New York City", "x. y", "end\nline", "a", "b", "c", "\x00", ";"]
