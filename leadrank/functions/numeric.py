@@ -45,3 +45,11 @@ def seeded_hash(seed: int | str, key: Column | str) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     text = F.concat(F.lit(f"{seed}:"), key.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def bin_index(x: Column, edges: list[float]) -> Column:
+    """The number of cut points that ``x`` lies above."""
+    total = F.lit(0)
+    for e in edges:
+        total = total + F.when(x > F.lit(float(e)), 1).otherwise(0)
+    return total

@@ -6,8 +6,8 @@ features) -> the classifier -> ``PositiveProbability`` (``score``).  It is one
 ``PipelineModel``: saved once, it prepares and scores tables, JSON payloads and
 streams the same way.
 
-MLlib supplies gradient-boosted trees, random forests and logistic
-regression.  Real AdaBoost of decision stumps is not in MLlib and is built
+MLlib supplies gradient-boosted trees without a leaf penalty, random forests
+and logistic regression; those with a penalty are in ``trees``.  Real AdaBoost of decision stumps is not in MLlib and is built
 here as an Estimator whose every round is one weighted aggregation over the
 binned training rows; its model is a sum of ``when`` expressions.
 """
@@ -29,7 +29,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadrank.functions.numeric import bin_index
 from leadrank.operators.features import MODEL_FEATURES, FeatureState
+from leadrank.operators.trees import PenalizedBoostedTrees
 
 IMPUTED = [f"{c}_in" for c in MODEL_FEATURES]
 
@@ -123,7 +125,7 @@ class AdaBoostStumps(Estimator, _StumpParams, DefaultParamsReadable, DefaultPara
         edges = {c: sorted(set(q[c] or [])) for c in cols}
         binned = dataset.select(
             F.when(F.col(label) == 1, 1.0).otherwise(-1.0).alias("__y"),
-            *[_bin_index(F.col(c).cast("double"), edges[c]).alias(f"__b{j}") for j, c in enumerate(cols)],
+            *[bin_index(F.col(c).cast("double"), edges[c]).alias(f"__b{j}") for j, c in enumerate(cols)],
         ).checkpoint(eager=True)
         stumps: list[dict] = []
         # what all stumps so far add for each bin of each feature: the margin stays one lookup per feature
@@ -166,13 +168,6 @@ class AdaBoostStumps(Estimator, _StumpParams, DefaultParamsReadable, DefaultPara
         return model
 
 
-def _bin_index(x: Column, edges: list[float]) -> Column:
-    total = F.lit(0)
-    for e in edges:
-        total = total + F.when(x > F.lit(float(e)), 1).otherwise(0)
-    return total
-
-
 def _margin(stumps: list[dict]) -> Column:
     """F = sum of the stumps' leaf values, as a plain column expression."""
     total = F.lit(0.0)
@@ -193,7 +188,7 @@ class AdaBoostStumpsModel(Model, _StumpParams, DefaultParamsReadable, DefaultPar
 
 
 # Settings of the deployed model and of the compared classifiers.
-TUNED_BOOSTED_TREES = {"maxDepth": 6, "maxIter": 150, "stepSize": 0.1}
+TUNED_BOOSTED_TREES = {"depth": 6, "rounds": 150, "rate": 0.1, "penalty": 5.0}
 DEFAULT_BOOSTED_TREES = {"maxDepth": 6}
 RANDOM_FOREST = {"numTrees": 100, "maxDepth": 3, "featureSubsetStrategy": "2"}
 ADABOOST_ROUNDS = 50
@@ -204,7 +199,7 @@ MODEL_NAMES = ("boosted_trees_tuned", "boosted_trees", "logistic", "random_fores
 def classifier(name: str, seed: int = 0, **overrides):
     """A classifier by name, reading the assembled ``features`` and ``label`` columns."""
     if name == "boosted_trees_tuned":
-        return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **{**TUNED_BOOSTED_TREES, **overrides})
+        return PenalizedBoostedTrees(inputCols=IMPUTED, labelCol="label", **{**TUNED_BOOSTED_TREES, **overrides})
     if name == "boosted_trees":
         return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **{**DEFAULT_BOOSTED_TREES, **overrides})
     if name == "random_forest":
@@ -219,7 +214,7 @@ def classifier(name: str, seed: int = 0, **overrides):
 def classifier_pipeline(name: str, seed: int = 0, **overrides) -> Pipeline:
     """(Assembler) -> classifier -> score, over imputed features."""
     model = classifier(name, seed, **overrides)
-    if isinstance(model, AdaBoostStumps):
+    if isinstance(model, (AdaBoostStumps, PenalizedBoostedTrees)):
         return Pipeline(stages=[model])
     return Pipeline(stages=[VectorAssembler(inputCols=IMPUTED, outputCol="features"), model, PositiveProbability()])
 

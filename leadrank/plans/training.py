@@ -9,12 +9,14 @@ source folder, so the batch, JSON and streaming scorers apply the same model.
 
 from __future__ import annotations
 
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from leadrank.operators.features import MODEL_FEATURES, FeatureState, feature_st
 from leadrank.operators.knn import knn_score as knn
 from leadrank.operators.models import IMPUTED, classifier_pipeline, propensity_pipeline, with_label
 from leadrank.operators.ranking import rank_by_score
+from leadrank.operators.trees import Summary, grow, random_cuts, side_by_side, summarise
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.profiling import clean_customers
 from leadrank.sources.state import latest, output_path, output_root, register, write_table
@@ -36,6 +39,8 @@ CV_NEIGHBOURS = 5
 CV_FOLDS = 5
 CV_SEED = 7
 PARALLEL_FITS = 4
+#: The ensemble that ranks attributes; its trees are dealt out to so many tasks.
+RANDOM_TREES, RANDOM_TREE_DEPTH, RANDOM_TREE_TASKS = 100, 8, 20
 BUDGETS = (20000, 40000)
 TARGET = 0.8
 
@@ -208,30 +213,35 @@ IMPORTANCE_FEATURES = [
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The ten customer attributes with the largest impurity importance in randomized trees.
+    """The ten customer attributes with the largest impurity importance in extremely randomised trees.
 
-    A forest without bootstrap and with random feature subsets at every split
-    (MLlib's closest stand-in for extremely randomized trees) is fitted on all
-    labelled customers; MLlib normalises the importances to sum 1.
+    Every tree sees all labelled customers.  Each of its nodes draws three columns and one cut in each of them, anywhere
+    between the smallest and the largest value that the node holds, and takes the best of the three.
     """
     rows = feature_stage(labelled(clean_customers(spark, data_dir)))
     rows = rows.select(*[F.col(c).cast("double").alias(c) for c in IMPORTANCE_FEATURES], F.col("response").cast("double").alias("label"))
-    imputed = [f"{c}_in" for c in IMPORTANCE_FEATURES]
-    pipe = Pipeline(
-        stages=[
-            Imputer(inputCols=IMPORTANCE_FEATURES, outputCols=imputed, strategy="mean"),
-            VectorAssembler(inputCols=imputed, outputCol="features"),
-            RandomForestClassifier(
-                featuresCol="features", labelCol="label", numTrees=100, maxDepth=8,
-                bootstrap=False, featureSubsetStrategy="sqrt", seed=0,
-            ),
-        ]
-    )
-    forest = pipe.fit(rows).stages[-1]
-    imp = forest.featureImportances.toArray().tolist()
-    order = sorted(range(len(imp)), key=lambda i: (-imp[i], IMPORTANCE_FEATURES[i]))[:top]
-    data = [(r + 1, IMPORTANCE_FEATURES[i], float(imp[i])) for r, i in enumerate(order)]
-    return spark.createDataFrame(data, "rank int, feature string, importance double")
+    rows = Imputer(inputCols=IMPORTANCE_FEATURES, outputCols=IMPORTANCE_FEATURES, strategy="mean").fit(rows).transform(rows).checkpoint(eager=True)
+    blocks, edges = summarise(rows, IMPORTANCE_FEATURES, "label")
+    ends = rows.agg(*[F.min(c).alias(f"low_{c}") for c in IMPORTANCE_FEATURES], *[F.max(c).alias(f"high_{c}") for c in IMPORTANCE_FEATURES]).first()
+    width = max(map(len, edges.values())) + 1
+    fill = lambda values: values + [values[-1]] * (width - len(values))
+    low = np.array([fill([ends[f"low_{c}"], *edges[c]]) for c in IMPORTANCE_FEATURES], float)
+    high = np.array([fill([*edges[c], ends[f"high_{c}"]]) for c in IMPORTANCE_FEATURES], float)
+    tried = int(math.sqrt(len(IMPORTANCE_FEATURES)))
+
+    def run(fit: int, data: Summary) -> pd.DataFrame:
+        shares = np.zeros(len(IMPORTANCE_FEATURES))
+        for number in range(fit, RANDOM_TREES, RANDOM_TREE_TASKS):
+            allow = random_cuts(tried, low, high, np.random.default_rng(number))
+            _, _, gained = grow(data.bins, data.positives, data.rows, RANDOM_TREE_DEPTH, allow=allow)
+            shares += gained / max(gained.sum(), 1e-300) / RANDOM_TREES
+        return pd.DataFrame({"feature": IMPORTANCE_FEATURES, "importance": shares})
+
+    shares = side_by_side(blocks, RANDOM_TREE_TASKS, run, "feature string, importance double").collect()
+    total = {c: math.fsum(r.importance for r in shares if r.feature == c) for c in IMPORTANCE_FEATURES}
+    whole = math.fsum(total.values()) or 1.0
+    order = sorted(total, key=lambda c: (-total[c], c))[:top]
+    return spark.createDataFrame([(i, c, total[c] / whole) for i, c in enumerate(order, 1)], "rank int, feature string, importance double")
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
