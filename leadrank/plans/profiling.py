@@ -362,30 +362,25 @@ def bootstrap_mean_ci(
     """95% bootstrap interval of each band's mean of per-age mean vintage.
 
     A band holds at most five integer ages, so its values fit in one small
-    array.  m values allow m^m draws with replacement; the ``resamples`` draws
-    are spread evenly over them, and the interval is the 2.5th and 97.5th
-    percentile of the resampled means.
+    array.  m values allow m^m draws with replacement.  The means of all of them
+    are sorted, ``resamples`` are taken at even distances, and the interval is
+    the 2.5th and 97.5th percentile of those.
     """
     means = _per_age_means(spark, data_dir)
-    bands = means.groupBy("band").agg(F.array_sort(F.collect_list("mean_vintage")).alias("vals"))
-    draws = bands.select("band", "vals", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b"))
-    m = F.size("vals")
-    # the draw's number, written with m digits to the base m, names its values
-    number = F.floor((F.col("b") - 0.5) / resamples * F.pow(m.cast("double"), m.cast("double")))
-    picks = F.transform(
-        F.sequence(F.lit(0), m - 1),
-        lambda j: F.get("vals", F.pmod(F.floor(number / F.pow(m.cast("double"), j.cast("double"))), m.cast("long")).cast("int")),
+    bands = means.groupBy("band").agg(F.array_sort(F.collect_list("mean_vintage")).alias("vals")).withColumn("m", F.size("vals"))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    # a draw's number, written with m digits to the base m, names its values
+    every = F.sequence(F.lit(0).cast("long"), F.pow(F.col("m").cast("double"), F.col("m").cast("double")).cast("long") - 1)
+    picked = lambda number: F.transform(
+        F.sequence(F.lit(0), F.col("m") - 1), lambda j: F.get("vals", F.floor(number / F.pow(F.col("m").cast("double"), j.cast("double"))).cast("long") % F.col("m"))
     )
-    resampled = draws.select(
-        "band",
-        F.aggregate(F.col("vals"), F.lit(0.0), lambda acc, v: acc + v).alias("total"),
-        m.alias("m"),
-        F.aggregate(picks, F.lit(0.0), lambda acc, v: acc + v).alias("s"),
-    ).withColumn("bm", F.col("s") / F.col("m"))
+    draws = bands.select("band", "m", total("vals").alias("total"), F.array_sort(F.transform(every, lambda i: total(picked(i)))).alias("sums"))
+    spread = F.transform(F.sequence(F.lit(0), F.lit(resamples - 1)), lambda b: F.get("sums", F.floor((b + 0.5) / resamples * F.size("sums")).cast("int")))
+    resampled = draws.select("band", "m", "total", F.explode(spread).alias("s"))
     return resampled.groupBy("band").agg(
         (F.first("total") / F.first("m")).alias("mean"),
-        F.percentile(F.col("bm"), 0.025).alias("ci_low"),
-        F.percentile(F.col("bm"), 0.975).alias("ci_high"),
+        (F.percentile(F.col("s"), 0.025) / F.first("m")).alias("ci_low"),
+        (F.percentile(F.col("s"), 0.975) / F.first("m")).alias("ci_high"),
     )
 
 

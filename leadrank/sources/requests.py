@@ -45,7 +45,8 @@ def body_kind(body: Column, parsed: Column) -> Column:
 
 
 def with_parsed_body(requests: DataFrame) -> DataFrame:
-    """Requests with ``payload`` (VARIANT) and ``kind``."""
+    """Requests with ``payload`` (VARIANT) and ``kind``; of a key that an object repeats, the last value counts."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = requests.withColumn("payload", F.try_parse_json("body"))
     return parsed.withColumn("kind", body_kind(F.col("body"), F.col("payload")))
 

@@ -44,16 +44,23 @@ def snapshot_frame(users: DataFrame, insurance: DataFrame, vehicle: DataFrame) -
     return joined.select(*[F.col(f"`{f.name}`") for f in SNAPSHOT_SCHEMA.fields])
 
 
+# Marker for a quoted empty field on read: an unquoted empty field is a null,
+# a quoted one ("") an empty string.
+_EMPTY_MARK = "\u0001"
+# Characters that are written as a backslash and a letter.  No other backslash is
+# left in a field, so the codes can be read back one by one, the backslash last.
+_CODES = {"\\": "\\b", "\n": "\\n", "\r": "\\r", _EMPTY_MARK: "\\e"}
+
+
 def _one_line(c: Column) -> Column:
-    """Write line breaks and backslashes as two characters, so that a record is one line and files stay splittable."""
-    for char, code in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+    """Write line breaks as codes, so that a record is one line and files stay splittable."""
+    for char, code in _CODES.items():
         c = F.replace(c, F.lit(char), F.lit(code))
     return c
 
 
 def _as_it_was(c: Column) -> Column:
-    c = F.replace(c, F.lit("\\\\"), F.lit("\u0002"))
-    for code, char in (("\\n", "\n"), ("\\r", "\r"), ("\u0002", "\\")):
+    for char, code in reversed(_CODES.items()):
         c = F.replace(c, F.lit(code), F.lit(char))
     return c
 
@@ -67,11 +74,6 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     df.write.options(**_CSV_OPTIONS).csv(path)
 
 
-# Marker for a quoted empty field on read: an unquoted empty field is a null,
-# a quoted one ("") an empty string.
-_EMPTY_MARK = "\u0001"
-
-
 def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a snapshot with its declared types and drop the repeated key columns."""
     raw = (

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB views over the source tables and frame comparison."""
+"""Helpers shared by the tests: DuckDB copies of the source tables and frame comparison."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

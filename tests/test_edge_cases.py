@@ -16,7 +16,7 @@ def test_density_of_groups_without_spread(spark):
 
 
 def test_csv_snapshot_keeps_line_breaks_and_backslashes(spark, tmp_path):
-    labels = ["a\nb", "a\\nb", "\\", 'x"y\\"', "\r\n", "", None, "a,b"]
+    labels = ["a\nb", "a\\nb", "\\", 'x"y\\"', "\r\n", "", None, "a,b", "\u0001", "\u0002", "\\b\\e", "x\u0001\\"]
     fields = snapshot.SNAPSHOT_SCHEMA.fields
     rows = [[i if f.name.startswith("id") else label if f.name == "gender" else None for f in fields] for i, label in enumerate(labels)]
     path = str(tmp_path / "snapshot")
@@ -30,6 +30,12 @@ def test_numeric_text_is_read_as_a_number(spark):
     assert [r.age for r in frame.select(*requests.record_fields(F.col("r"))).collect()] == [34, 34, 34, None]
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    bodies = ['{"id": 1, "age": 20, "age": 30}', '[{"id": 2, "id": 3, "age": 40}]']
+    frame = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").withColumn("received_at", F.current_timestamp())
+    assert sorted((r.request_id, r.id, r.age) for r in requests.parse_records(frame).collect()) == [(0, 1, 30), (1, 3, 40)]
+
+
 def test_a_damaged_model_is_an_error_and_a_missing_registry_is_not(spark, tmp_path):
     assert state.latest(spark, str(tmp_path / "nothing"), "propensity_model") is None
     registry = training._registry(spark, "data", str(tmp_path))

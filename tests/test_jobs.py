@@ -1,5 +1,8 @@
 """Jobs over the small data sets compared with their reference SQL run by DuckDB."""
 
+import itertools
+
+import numpy as np
 import pytest
 
 from leadrank.plans import evaluation, extract, monitoring, preparation, profiling, requests
@@ -27,6 +30,9 @@ JOBS = {
     "schema_report": (profiling.schema_report, profiling.SCHEMA_REPORT_SQL),
     "numeric_column_list": (profiling.numeric_column_list, profiling.NUMERIC_COLUMN_LIST_SQL),
     "null_counts": (profiling.null_counts, profiling.NULL_COUNTS_SQL),
+    "central_tendency": (profiling.central_tendency, profiling.CENTRAL_TENDENCY_SQL),
+    "dispersion": (profiling.dispersion, profiling.DISPERSION_SQL),
+    "skew_kurtosis": (profiling.skew_kurtosis, profiling.SKEW_KURTOSIS_SQL),
     "numeric_profile": (profiling.numeric_profile, profiling.NUMERIC_PROFILE_SQL),
     "head_rows": (profiling.head_rows, profiling.HEAD_ROWS_SQL),
     "transpose_preview": (profiling.transpose_preview, profiling.TRANSPOSE_PREVIEW_SQL),
@@ -90,9 +96,16 @@ def test_approximate_jobs_stay_within_their_allowance(spark):
             assert ranks and min(abs(i - n * p) for i in ranks) <= 0.01 * n + 1
 
 
-def test_bootstrap_interval_is_ordered(spark):
-    d = scale_dir("sf0.001")
-    means = {r["band"]: r for r in profiling.binned_group_mean(spark, d).collect()}
-    for r in profiling.bootstrap_mean_ci(spark, d).collect():
-        assert r["ci_low"] <= r["mean"] <= r["ci_high"]
-        assert r["mean"] == pytest.approx(means[r["band"]]["mean_of_means"])
+def test_bootstrap_interval_is_close_to_the_exact_one(spark, data):
+    values = {}
+    for r in profiling._per_age_means(spark, data).collect():
+        values.setdefault(r["band"], []).append(r["mean_vintage"])
+    found = profiling.bootstrap_mean_ci(spark, data).collect()
+    assert {r["band"] for r in found} == set(values)
+    for r in found:
+        own = values[r["band"]]
+        means = np.mean(list(itertools.product(own, repeat=len(own))), axis=1)
+        low, high = np.percentile(means, [2.5, 97.5])
+        allowed = 0.05 * (max(own) - min(own)) + 1e-9
+        assert abs(r["ci_low"] - low) <= allowed and abs(r["ci_high"] - high) <= allowed
+        assert min(own) - 1e-9 <= r["ci_low"] <= r["mean"] + 1e-9 and r["mean"] == pytest.approx(means.mean())
