@@ -24,14 +24,12 @@ def unescaped(text: Column) -> Column:
 
 
 def _role(role: Column) -> Column:
-    """Roles are one line: line breaks and backslashes are written as two characters."""
-    return escaped(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+    """Roles are one line: a backslash is written as ``\\b``, a line break as ``\\n``."""
+    return escaped(F.replace(F.replace(role, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n")))
 
 
 def _role_back(role: Column) -> Column:
-    # between pairs of backslashes, \n stands for a line break
-    pairs = F.replace(unescaped(role), F.lit("\\\\"), F.lit("\x00"))
-    return F.replace(F.replace(pairs, F.lit("\\n"), F.lit("\n")), F.lit("\x00"), F.lit("\\"))
+    return F.replace(F.replace(unescaped(role), F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
 
 
 def training_examples(turns: DataFrame) -> DataFrame:

@@ -65,15 +65,19 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys & U64((1 << BITS) - 1)).astype(np.int32), bounds
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Weight per indicator, squared scale per indicator, and bias.
+def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight per indicator, squared scale per indicator, and the bias with the score of texts without words.
 
     A text's margin is the sum of its weights over the root of the sum of its squared scales, plus the bias.  With one
-    class only, or no rows, the weights are zero and the bias decides.
+    class only, or no rows, the weights are zero and the bias decides.  A text without words has nothing to weigh: it gets
+    the share of label 1 among such texts, which counts one more text with the share of all labelled ones.
     """
     size, y = 1 << BITS, np.where(labels > 0, 1.0, -1.0)
+    empty = np.array([len(r) == 0 for r in rows], bool)
+    usual = (y > 0).mean() if len(y) else 0.5
+    blank = ((y[empty] > 0).sum() + usual) / (empty.sum() + 1)
     if not len(y) or abs(y.sum()) == len(y):
-        return np.zeros(size, np.float32), np.zeros(size, np.float32), float(np.sign(y.sum()))
+        return np.zeros(size, np.float32), np.zeros(size, np.float32), np.array([np.sign(y.sum()), blank])
     share = []
     for side in (1.0, -1.0):
         count = 1.0 + np.bincount(np.concatenate([r for r, s in zip(rows, y) if s == side]), minlength=size)
@@ -93,10 +97,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndar
                 weight[r] += step * v  # indicators of a text are distinct
                 bias += step
                 dual[i] = new
-    return (weight * ratio).astype(np.float32), (ratio**2).astype(np.float32), float(bias)
+    return (weight * ratio).astype(np.float32), (ratio**2).astype(np.float32), np.array([bias, blank])
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
+def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fit the classifier on at most ``rows`` labelled documents (``labels``: doc_id, quality 0 or 1; others are left out)."""
     sample = (
         labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
@@ -113,33 +117,35 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[1:]))]
-        weight, scale, bias = fit([np.frombuffer(f, np.int32) for _, f in held], np.array([q for q, _ in held]))
-        yield pa.record_batch([pa.array([weight.tobytes()]), pa.array([scale.tobytes()]), pa.array([bias])], ["weight", "scale", "bias"])
+        model = fit([np.frombuffer(f, np.int32) for _, f in held], np.array([q for q, _ in held]))
+        yield pa.record_batch([pa.array([x.tobytes()]) for x in model], ["weight", "scale", "rest"])
 
     # the sample has at most ``rows`` rows of two numbers, so it may be sent to every task; the fit is one task over it
     found = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
     found = found.select("labelled", "quality", "text").mapInArrow(extract, "labelled long, quality int, found binary")
     ordered = found.repartition(1).sortWithinPartitions("labelled", "quality", F.xxhash64("found"))
-    model = ordered.mapInArrow(learn, "weight binary, scale binary, bias double").first()
+    model = ordered.mapInArrow(learn, "weight binary, scale binary, rest binary").first()
     if model is None:
         return fit([], np.zeros(0))
-    return np.frombuffer(model["weight"], np.float32), np.frombuffer(model["scale"], np.float32), model["bias"]
+    return np.frombuffer(model["weight"], np.float32), np.frombuffer(model["scale"], np.float32), np.frombuffer(model["rest"])
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
     """Every row and column of ``docs`` with ``score``, from 0 to 1; 0.5 is the border between the classes.
 
-    A null or empty text has no n-grams; the model's bias alone gives its score.  A column named score is replaced.
+    A null or empty text has no words; it gets the share of label 1 among labelled texts like it, or among all if there are
+    none.  A column named score is replaced.
     """
-    weight, scale, bias = model
+    weight, scale, (bias, blank) = model
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found, bounds = indicators(batch.column("text"))
             total = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x[found], dtype=np.float64)])[bounds])
             margin = total(weight) / np.sqrt(np.maximum(total(scale), 1e-9)) + bias
+            likely = np.where(np.diff(bounds) > 0, 1 / (1 + np.exp(-2 * np.clip(margin, -50, 50))), blank)
             columns = [batch.column(c) for c in batch.schema.names[:-1]]
-            yield pa.record_batch([*columns, pa.array(1 / (1 + np.exp(-2 * np.clip(margin, -50, 50))))], batch.schema.names)
+            yield pa.record_batch([*columns, pa.array(likely)], batch.schema.names)
 
     out = docs.drop("score").withColumn("score", F.lit(0.0))
     return out.mapInArrow(scored, out.schema)
@@ -151,7 +157,10 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier, fitted on ``labels``, doesn't reject."""
+    """The documents that the classifier, fitted on ``labels``, doesn't reject.
+
+    Texts without words stay if most labelled ones like them are good, or if most of all are and none is like them.
+    """
     return score(docs, train(docs, labels)).where("score >= 0.5").select(*docs.columns)
 
 

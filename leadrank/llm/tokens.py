@@ -45,7 +45,7 @@ def _encode(encoding, text: str) -> np.ndarray:
     try:
         return encoding.encode_to_numpy(text, disallowed_special=())
     except ValueError:  # about a million white-space characters in a row are too many for the splitter
-        cuts = [0, *(m.end() for m in re.finditer(r"\s{100000}", text)), len(text)]
+        cuts = [0, *(m.end() for m in re.finditer(r"\s{100000}(?=\s\s)", text)), len(text)]
         return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
 
 

@@ -37,8 +37,8 @@ def write_archives(pages: DataFrame, path: str, date: str = DATE) -> None:
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"), F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
     large = rows.where(f"size >= {REVISIT_BYTES} AND page_id IS NOT NULL").select("page_id", "digest")
     first = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = written(large.join(first, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    rows = rows.join(revisits, "page_id", "left")
+    revisits = written(large.join(first, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     http = F.concat(
@@ -66,10 +66,17 @@ def write_archives(pages: DataFrame, path: str, date: str = DATE) -> None:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """What lies between magic lines: file, place (its order in the file) and text.  Spark splits large files."""
+    """What lies between magic lines: file, place (its order in the file), text and mark, which stands for the text.
+
+    Spark splits large files.  How it deals them out depends on the cores it has, so another reading of the same files may
+    give other places; the marks stay.
+    """
     order = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     return spark.read.option("lineSep", MAGIC).text(path).select(
-        F.xxhash64("_metadata.file_path").alias("file"), order.alias("place"), F.col("value").alias("text")
+        F.xxhash64("_metadata.file_path").alias("file"),
+        order.alias("place"),
+        F.col("value").alias("text"),
+        F.struct(F.xxhash64("value").alias("one"), F.xxhash64(F.lit(1), "value").alias("two")).alias("mark"),
     )
 
 
@@ -134,6 +141,7 @@ def read_archives(spark: SparkSession, path: str, payload: bool = False) -> Data
         pieces.select(
             "file",
             "place",
+            "mark",
             F.octet_length("text").cast("long").alias("bytes"),
             (header_bytes + length + 4).cast("long").alias("declared"),
             F.when(F.coalesce(whole, F.lit(False)), F.struct(*facts)).alias("record"),
@@ -152,11 +160,12 @@ def read_archives(spark: SparkSession, path: str, payload: bool = False) -> Data
     single = owned.where("on_chain AND record IS NOT NULL").select("record.*")
     # records whose payload holds magic lines are put together from their pieces
     cut = owned.where("owner IS NOT NULL").groupBy("file", "owner").agg(
-        F.count("*").alias("pieces"), F.collect_list("place").alias("places")
+        F.count("*").alias("pieces"), F.collect_list(F.struct("place", "mark")).alias("parts")
     )
-    cut = written(cut.where("pieces > 1").select("file", "owner", F.explode("places").alias("place")), "cut-records")
+    cut = written(cut.where("pieces > 1").select("file", "owner", F.inline("parts")), "cut-records")
+    texts = pieces.join(cut.select("file", "mark").distinct(), ["file", "mark"], "left_semi").dropDuplicates(["file", "mark"])
     joined = (
-        pieces.join(cut, ["file", "place"])
+        cut.join(texts.select("file", "mark", "text"), ["file", "mark"])
         .groupBy("file", "owner")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], MAGIC).alias("text"))
     )

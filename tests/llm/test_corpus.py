@@ -112,7 +112,11 @@ def test_quality_on_held_out_rows(spark):
     model = quality.train(rows, labels.where(~quality.held_out()))
     scores = {r.doc_id: r.score for r in quality.score(rows, model).collect()}
     assert all((scores[i] >= 0.5) == (i < 120) for i in range(200))
-    assert scores[900] == scores[901] and 0 <= scores[900] <= 1
+    assert scores[900] == scores[901] and 0.5 < scores[900] <= 1  # no labelled text is empty; most are good
+    empty = spark.createDataFrame([(i, "") for i in range(300, 310)], "doc_id long, text string")
+    model = quality.train(rows.union(empty), labels.union(empty.selectExpr("doc_id", "0")))
+    assert quality.score(rows, model).where("doc_id >= 900 AND score < 0.1").count() == 2
+    assert sorted(r.doc_id for r in quality.keep_good(rows, labels).collect()) == [*range(120), 900, 901]
     assert quality.score(rows, quality.train(rows, labels.limit(0))).count() == 202
 
 
@@ -182,11 +186,29 @@ def test_archives_with_records_inside_payloads(spark):
         assert (got[i].refers_to, got[i].payload) == (refers, None if refers else page or "")
 
 
+def test_archives_split_otherwise_between_readings(spark):
+    """Payloads with magic lines are found again even if Spark deals out the files in another way, as when cores are lost."""
+    # a payload full of magic lines, made up to mislead the reader
+    pages = [(i % 11, f"http://a/{i}", f"page {i} " + "WARC/1.1\r\nx" * 50 + "y" * 2000) for i in range(12)]
+    path = new_folder(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), path)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        found = warc.read_archives(spark, path, payload=True)  # the first reading is done
+        spark.conf.set("spark.sql.files.minPartitionNum", "13")
+        got = sorted((r.page_id, r.payload) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted((i, html) for i, _, html in pages)
+
+
 def test_chat_round_trip(spark):
     # made-up turns that contain the template's own markup
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "", None, "a\nb<|", "<\\\\|x"]
     turns = [(c, t, r, said[(c + t) % 6]) for c in range(6) for t, r in enumerate(["system", "user", "assistant", "user", "assistant", "user"][: c + 1])]
-    turns += [(9, 0, None, "x"), (9, 1, "odd\\n\nrole", "y")]
+    turns += [(9, 0, None, "x"), (9, 1, "odd\\n\nrole", "y"), (9, 2, "\x00\\b<\\|", "z")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     read = {r.conv_id: r for r in chat.read_examples(chat.training_examples(frame)).collect()}
     for c in {t[0] for t in turns}:
@@ -287,6 +309,12 @@ def test_section_tokens_add_up(docs, texts):
         assert totals[i] == len(encoding.encode_ordinary(t or "")) and covered[i] == len((t or "").encode())
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_tokens_of_very_long_white_space():
+    encoding, _ = tokens._encoding(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    assert len(tokens._encode(encoding, " " * 1_500_000 + "x")) == 1_500_000
+
+
 def test_tokens_across_borders():
     ends, sections = np.array([2, 7, 9]), np.array([3, 6, 9])
     assert [list(tokens.allot(ends, sections, rule)) for rule in tokens.RULES] == [[0, 0, 2], [0, 2, 2], [0, 1, 2]]
