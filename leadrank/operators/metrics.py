@@ -8,6 +8,7 @@ map-side partial aggregates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,21 @@ def rows_read_at(k: float, exact_k: bool = False):
     return F.least(read, n)
 
 
+def place_at_k(k: float):
+    """For ``rows_at``: the row that ``metrics_at_k`` reads."""
+    return lambda rows, hits: [("rank", min(int(rows * k) + 1, rows))]
+
+
+def places_of_budgets(budgets: Sequence[int]):
+    """For ``rows_at``: the rows that ``capture_at_budget`` reads."""
+    return lambda rows, hits: [("rank", min(b, rows)) for b in budgets]
+
+
+def place_of_target(target: float):
+    """For ``rows_at``: the row that ``calls_for_target`` reads; without positives, any."""
+    return lambda rows, hits: [("hits", math.ceil(target * hits))] if hits else [("rank", rows)]
+
+
 def f1(p, r):
     return F.when((p + r) != 0, 2 * p * r / (p + r))
 

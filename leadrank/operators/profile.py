@@ -8,8 +8,10 @@ map-side partial aggregates) and turned into one row per column with
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -274,32 +276,43 @@ def kernel_density(df: DataFrame, value: str, by: str, points: int = 200) -> Dat
 
     Bandwidth h = sample std * n^(-1/5); ``points`` evenly spaced x from
     min - 3h to max + 3h.  A group of one row or of equal values has no
-    bandwidth and a null density.  Equal values are counted first, so the cost is
-    distinct values x points rather than rows x points.
+    bandwidth and a null density.  Every task adds its values to one row of
+    ``points`` sums per group, so what is exchanged does not depend on the values.
     """
     from pyspark.sql import Window
 
     rows = df.where(F.col(value).isNotNull() & F.col(by).isNotNull()).select(by, F.col(value).cast("double").alias("v"))
-    distinct = rows.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c"))
     grid = rows.groupBy(by).agg(
         F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.stddev_samp("v").alias("sd")
     )
     grid = grid.withColumn("n_all", F.sum("n").over(Window.partitionBy(F.lit(1))))
-    grid = grid.withColumn("h", F.coalesce("sd", F.lit(0.0)) * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = grid.withColumn("start", F.col("lo") - 3 * F.col("h")).withColumn(
-        "step", (F.col("hi") + 3 * F.col("h") - (F.col("lo") - 3 * F.col("h"))) / (points - 1)
+    h = F.coalesce("sd", F.lit(0.0)) * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    grid = grid.withColumn("h", h).withColumn("start", F.col("lo") - 3 * F.col("h"))
+    grid = grid.withColumn("step", (F.col("hi") + 3 * F.col("h") - F.col("start")) / (points - 1))
+    names = [by, "n_all", "h", "start", "step"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            frame = batch.to_pandas()
+            for key, own in frame.groupby(names, dropna=False):
+                values, counts = np.unique(own["v"].to_numpy(), return_counts=True)
+                x = key[3] + key[4] * np.arange(points)
+                total = sums.setdefault(key, np.zeros(points))
+                for i in range(0, len(values) if key[2] > 0 else 0, 1024):
+                    z = (x[:, None] - values[i : i + 1024]) / key[2]
+                    total += np.exp(-z * z / 2) @ counts[i : i + 1024]
+        if sums:
+            columns = [pa.array(c) for c in zip(*sums)] + [pa.array([t.tolist() for t in sums.values()], pa.list_(pa.float64()))]
+            yield pa.record_batch(columns, [*names, "kernels"])
+
+    kind = dict(df.dtypes)[by]
+    sums = rows.join(grid, by).select(*names, "v").mapInArrow(add, f"`{by}` {kind}, n_all long, h double, start double, step double, kernels array<double>")
+    per_point = sums.select(*names, F.posexplode("kernels").alias("point", "kernel"))
+    scale = F.lit(math.sqrt(2 * math.pi)) * F.first("n_all") * F.nullif(F.first("h"), F.lit(0.0))
+    return per_point.groupBy(by, "point").agg(
+        F.first(F.col("start") + F.col("point") * F.col("step")).alias("x"), (F.sum("kernel") / scale).alias("density")
     )
-    pts = distinct.join(grid, by).select(
-        by, "v", "c", "n", "n_all", "h", "start", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    x = F.col("start") + F.col("point") * F.col("step")
-    z = (x - F.col("v")) / F.nullif("h", F.lit(0.0))
-    kern = F.col("c") * F.exp(-z * z / 2)
-    dens = pts.groupBy(by, "point").agg(
-        F.first(x).alias("x"),
-        (F.sum(kern) / (F.lit(math.sqrt(2 * math.pi)) * F.first("n_all") * F.nullif(F.first("h"), F.lit(0.0)))).alias("density"),
-    )
-    return dens
 
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

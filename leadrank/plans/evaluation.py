@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.operators import metrics as M
-from leadrank.operators.ranking import rank_by_score
+from leadrank.operators.ranking import rank_by_score, rows_at
 from leadrank.plans.sql import RANKED_SCORES_CTE
 from leadrank.sources.tables import read_table
 
@@ -46,7 +46,7 @@ FROM r"""
 
 def metrics_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 at the top 30% of each model's ranking."""
-    at = M.metrics_at_k(_ranked(spark, data_dir), k=K)
+    at = M.metrics_at_k(rows_at(_labelled(spark, data_dir), M.place_at_k(K), ["model"]), k=K)
     return at.select("model", F.lit(K).alias("k"), "rows_read", "hits", "precision_at_k", "recall_at_k", "f1_at_k")
 
 
@@ -181,7 +181,7 @@ SELECT rank, id, score FROM t WHERE rank <= 20000"""
 
 def capture_at_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of interested customers reached per model with 20,000 and 40,000 calls."""
-    return M.capture_at_budget(_ranked(spark, data_dir), BUDGETS)
+    return M.capture_at_budget(rows_at(_labelled(spark, data_dir), M.places_of_budgets(BUDGETS), ["model"]), BUDGETS)
 
 
 CAPTURE_AT_BUDGET_SQL = f"""WITH {RANKED_SCORES_CTE},
@@ -193,7 +193,7 @@ FROM r JOIN b ON r.rank = least(b.budget, r.n)"""
 
 def calls_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest calls per model, in score order, that reach 80% of the interested customers."""
-    return M.calls_for_target(_ranked(spark, data_dir), TARGET)
+    return M.calls_for_target(rows_at(_labelled(spark, data_dir), M.place_of_target(TARGET), ["model"]), TARGET)
 
 
 CALLS_FOR_TARGET_SQL = f"""WITH {RANKED_SCORES_CTE},
@@ -298,7 +298,7 @@ def segment_mean_metrics_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cond = rows["policy_sales_channel"].eqNullSafe(seg["s_channel"]) & rows["vehicle_damage"].eqNullSafe(seg["s_damage"])
     scored = rows.join(seg, cond, "inner").select("id", "response", "score")
-    at = M.metrics_at_k(rank_by_score(scored, []), group=[], k=K)
+    at = M.metrics_at_k(rows_at(scored, M.place_at_k(K)), group=[], k=K)
     return at.select("rows", "rows_read", "hits", "precision_at_k", "recall_at_k", "f1_at_k")
 
 

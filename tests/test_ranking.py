@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadrank.operators import metrics as M
-from leadrank.operators.ranking import rank_by_score
+from leadrank.operators import ranking
+from leadrank.operators.ranking import rank_by_score, rows_at
 
 # Ten scored rows with ties at 0.8 and 0.5.
 GOLDEN = [
@@ -120,3 +121,26 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "model string, id long, score double, response long")
     assert rank_by_score(empty, ["model"]).count() == 0
     assert M.roc_auc(empty).count() == 0
+
+
+def test_single_places_equal_the_full_ranking(spark, monkeypatch):
+    """Brackets are narrowed by score and, among equal scores, by id; infinite and undefined scores have their place too."""
+    monkeypatch.setattr(ranking, "BRACKET_ROWS", 5)
+    monkeypatch.setattr(ranking, "BRACKET_BINS", 7)
+    odd = [float("inf"), float("-inf"), float("nan"), -0.0]
+    rows = [("a", i, (i * 37 % 101) / 101, i % 3 % 2) for i in range(400)] + [("ties", i * i, 0.5, i % 2) for i in range(300)]
+    rows += [("odd", i, odd[i % 4] if i < 8 else float(i), 0) for i in range(40)] + [("one", 7, 0.1, 1)]
+    df = spark.createDataFrame(rows, "model string, id long, score double, response long").where("NOT isnan(score) OR id < 3")
+    places = lambda n, h: [("rank", r) for r in (1, 2, n // 3, n) if r] + [("hits", x) for x in (1, h // 2, h) if x]
+    got = {(r.model, r.rank): tuple(r)[3:] for r in rows_at(df, places, ["model"]).collect()}
+    ranked = {(r.model, r.rank): (r.id, r.rank, r.hits, r.rows_total, r.hits_total, r.response) for r in rank_by_score(df, ["model"]).collect()}
+    want = set()
+    for model in {m for m, _ in ranked}:
+        own = sorted((v for (m, _), v in ranked.items() if m == model), key=lambda v: v[1])
+        for by, place in places(len(own), own[0][4]):
+            if place > (len(own) if by == "rank" else own[0][4]):
+                continue  # the group has no such place
+            row = next(v for v in own if (v[1] == place if by == "rank" else v[2] == place))
+            want.add((model, row[1]))
+            assert got[(model, row[1])] == row[1:5]
+    assert set(got) == want
