@@ -86,3 +86,27 @@ def clean_customer_table(users: DataFrame, insurance: DataFrame, vehicle: DataFr
 def labelled(customers: DataFrame) -> DataFrame:
     """Customers whose response is known."""
     return customers.where(F.col("response").isNotNull())
+
+
+def refreshed_customers(customers: DataFrame, records: DataFrame) -> DataFrame:
+    """Bring ``customers`` up to date with ``records`` that clients sent, one row per id of either side.
+
+    ``records`` has the attributes of a customer but the response, and told_at, request_id and record_index.  Every
+    attribute takes the value that was told last, or keeps its own if no record has one; a value told late but dated
+    earlier replaces nothing.  Adds ``updated_at``, the latest told_at of the id, and ``status``: new, changed or
+    unchanged.  Labels are canonical on both sides, NaN counts as no value, and records without an id are left out.
+    """
+    told = [c for c in CUSTOMER_COLUMNS if c not in ("id", "response")]
+    numbers = ["region_code", "policy_sales_channel", "annual_premium"]
+    base, new = (normalize_labels(side).withColumns({c: nan_to_null(c) for c in numbers}) for side in (customers, records))
+    order = F.struct("told_at", "request_id", "record_index")
+    latest = new.where(F.col("id").isNotNull()).groupBy("id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"new_{c}") for c in told], F.max("told_at").alias("updated_at")
+    )
+    differs = F.lit(False)
+    for c in told:
+        differs = differs | (F.col(f"new_{c}").isNotNull() & ~F.col(f"new_{c}").eqNullSafe(F.col(c)))
+    status = F.when(F.col("known").isNull(), "new").when(differs, "changed").otherwise("unchanged")
+    joined = base.withColumn("known", F.lit(True)).join(latest, "id", "full").withColumn("status", status)
+    values = [F.coalesce(f"new_{c}", c).alias(c) if c in told else F.col(c) for c in CUSTOMER_COLUMNS]
+    return joined.select(*values, "updated_at", "status")

@@ -305,3 +305,56 @@ def top_n(df: DataFrame, n: int, group: Sequence[str] = ("model",), score: str =
 def ranked_labelled_scores(model_scores: DataFrame, insurance: DataFrame) -> DataFrame:
     """``labelled_scores`` ranked per model, with running hits and totals."""
     return rank_by_score(labelled_scores(model_scores, insurance), ["model"])
+
+
+def compare_pairs(scored: DataFrame) -> DataFrame:
+    """Whether one model ranks the customers that two of them scored better than the other: one row per pair of models.
+
+    ``scored`` has model, id, score and response.  A customer's win share is the share of the customers of the other
+    class that it is ranked rightly against, ties counting one half; its mean is the area under the ROC curve.  Both
+    models see the same customers, so the error of the difference comes from each customer's own difference (DeLong's
+    test).  Win shares are read off counts per distinct score, so no two customers are ever compared.
+    """
+    a, b = (scored.select("id", F.col("model").alias(f"model_{s}"), F.col("score").alias(f"score_{s}"), "response") for s in "ab")
+    both = a.join(b.drop("response"), "id").where("model_a < model_b")
+    positive = F.coalesce(F.col("response") == 1, F.lit(False))
+    # customers with the same two scores and the same answer win alike
+    alike = both.groupBy("model_a", "model_b", "score_a", "score_b", positive.alias("positive")).agg(F.count(F.lit(1)).alias("n"))
+    alike = alike.checkpoint(eager=True)
+    pair = ["model_a", "model_b"]
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"score_{s}").alias("score")) for s in "ab"])
+    counts = (
+        alike.select(*pair, "positive", "n", F.explode(sides).alias("s"))
+        .groupBy(*pair, "s.side", "s.score")
+        .agg(F.sum(F.when(F.col("positive"), F.col("n")).otherwise(0)).alias("pos"), F.sum(F.when(F.col("positive"), 0).otherwise(F.col("n"))).alias("neg"))
+    )
+    run = running_totals(counts, [F.col("score").asc()], [*pair, "side"], {"p": F.col("pos"), "q": F.col("neg")}, rank_col="step")
+    wins = run.select(
+        *pair,
+        "side",
+        "score",
+        ((F.col("q") - F.col("neg") / 2) / F.nullif("q_total", F.lit(0))).alias("as_positive"),
+        ((F.col("p_total") - F.col("p") + F.col("pos") / 2) / F.nullif("p_total", F.lit(0))).alias("as_negative"),
+    )
+    for s in "ab":
+        own = wins.where(F.col("side") == s).select(*pair, F.col("score").alias(f"score_{s}"), "as_positive", "as_negative")
+        won = F.when(F.col("positive"), F.col("as_positive")).otherwise(F.col("as_negative"))
+        alike = alike.join(own, [*pair, f"score_{s}"]).withColumn(f"win_{s}", won).drop("as_positive", "as_negative")
+
+    d, n = F.col("win_a") - F.col("win_b"), F.col("n")
+    means = alike.groupBy(*pair, "positive").agg(
+        F.sum("n").alias("m"), *[(F.sum(F.col(f"win_{s}") * n) / F.sum("n")).alias(f"auc_{s}") for s in "ab"], (F.sum(d * n) / F.sum("n")).alias("mean")
+    )
+    spread = alike.join(means.select(*pair, "positive", "m", "mean"), [*pair, "positive"]).groupBy(*pair, "positive").agg(
+        (F.sum(n * (d - F.col("mean")) ** 2) / F.nullif(F.first("m") - 1, F.lit(0)) / F.first("m")).alias("variance")
+    )
+    of = lambda c, side: F.max(F.when(F.col("positive") == side, F.col(c)))
+    total = means.join(spread, [*pair, "positive"]).groupBy(*pair).agg(
+        F.sum("m").alias("rows"),
+        F.coalesce(of("m", True), F.lit(0)).alias("positives"),
+        *[of(f"auc_{s}", True).alias(f"auc_{s}") for s in "ab"],
+        F.sqrt(of("variance", True) + of("variance", False)).alias("std_error"),
+    )
+    difference = F.col("auc_a") - F.col("auc_b")
+    z = F.when(F.col("std_error") >= 1e-12, difference / F.col("std_error"))
+    return total.select(*pair, "rows", "positives", "auc_a", "auc_b", difference.alias("difference"), "std_error", z.alias("z"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadrank.operators.customers import labelled
+from leadrank.operators.explain import shapley_values, typical_values
 from leadrank.operators.ranking import running_totals
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.profiling import clean_customers
@@ -35,9 +37,24 @@ def call_plan(scored: DataFrame, capacity: int = MONTHLY_CALLS) -> DataFrame:
     )
 
 
+def not_yet_asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insured customers whose answer is unknown."""
+    open_ids = read_table(spark, data_dir, "insurance").where(F.col("response").isNull()).select("id")
+    return clean_customers(spark, data_dir).join(open_ids, "id", "left_semi")
+
+
 def monthly_call_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None, capacity: int = MONTHLY_CALLS) -> DataFrame:
     """Score every insured customer whose answer is unknown with the saved model; write the month of each one's call."""
-    open_ids = read_table(spark, data_dir, "insurance").where(F.col("response").isNull()).select("id")
-    candidates = clean_customers(spark, data_dir).join(open_ids, "id", "left_semi")
-    scored = load_model(spark, data_dir, out_dir).transform(candidates).select("id", "score")
+    scored = load_model(spark, data_dir, out_dir).transform(not_yet_asked(spark, data_dir)).select("id", "score")
     return write_table(call_plan(scored, capacity), output_path(spark, f"call_plan/{dataset_key(data_dir)}", out_dir))
+
+
+def explain_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why to call: how much each attribute of a customer not yet asked raises or lowers the saved model's score.
+
+    The values are measured against the typical labelled customer, whose score is ``base_score``.
+    """
+    model = load_model(spark, data_dir, out_dir)
+    known = labelled(clean_customers(spark, data_dir))
+    typical = typical_values(known, ["policy_sales_channel", "vehicle_damage"], ["age", "annual_premium", "vintage"])
+    return shapley_values(not_yet_asked(spark, data_dir), typical, model.transform)

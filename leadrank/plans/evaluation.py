@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.operators import metrics as M
+from leadrank.operators.blend import blend_scores
 from leadrank.operators.ranking import rank_by_score, rows_at
+from leadrank.plans.extract import dataset_key
 from leadrank.plans.sql import RANKED_SCORES_CTE
+from leadrank.sources.state import output_path, write_table
 from leadrank.sources.tables import read_table
 
 K = 0.3
@@ -383,3 +386,47 @@ FROM s, t"""
 
 
 SEGMENT_RESPONSE_LIFT_SQL = _segment_lift_sql()
+
+
+def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of stored runs, how much better one ranks the customers that both scored, and how sure that is."""
+    return M.compare_pairs(_labelled(spark, data_dir).where(~F.isnan("score")))
+
+
+# Win shares by mid-ranks, within the customers that a pair of models shares.
+COMPARE_MODEL_RUNS_SQL = """WITH
+s AS (SELECT DISTINCT id, model, score FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+b AS (
+  SELECT x.model AS model_a, y.model AS model_b, x.id, x.score AS sa, y.score AS sb, CASE WHEN i.response = 1 THEN 1 ELSE 0 END AS pos
+  FROM s x JOIN s y ON x.id = y.id AND x.model < y.model JOIN insurance i ON i.id = x.id WHERE i.response IS NOT NULL
+),
+r AS (
+  SELECT *, sum(pos) OVER p AS np, sum(1 - pos) OVER p AS nn,
+         rank() OVER (PARTITION BY model_a, model_b ORDER BY sa) + (count(*) OVER (PARTITION BY model_a, model_b, sa) - 1) / 2.0 AS all_a,
+         rank() OVER (PARTITION BY model_a, model_b ORDER BY sb) + (count(*) OVER (PARTITION BY model_a, model_b, sb) - 1) / 2.0 AS all_b,
+         rank() OVER (PARTITION BY model_a, model_b, pos ORDER BY sa) + (count(*) OVER (PARTITION BY model_a, model_b, pos, sa) - 1) / 2.0 AS own_a,
+         rank() OVER (PARTITION BY model_a, model_b, pos ORDER BY sb) + (count(*) OVER (PARTITION BY model_a, model_b, pos, sb) - 1) / 2.0 AS own_b
+  FROM b WINDOW p AS (PARTITION BY model_a, model_b)
+),
+w AS (
+  SELECT model_a, model_b, pos, np,
+         CASE WHEN pos = 1 THEN (all_a - own_a) / nullif(nn, 0) ELSE 1 - (all_a - own_a) / nullif(np, 0) END AS wa,
+         CASE WHEN pos = 1 THEN (all_b - own_b) / nullif(nn, 0) ELSE 1 - (all_b - own_b) / nullif(np, 0) END AS wb
+  FROM r
+),
+g AS (
+  SELECT model_a, model_b, count(*) AS rows, CAST(sum(pos) AS BIGINT) AS positives,
+         avg(wa) FILTER (WHERE pos = 1) AS auc_a, avg(wb) FILTER (WHERE pos = 1) AS auc_b,
+         sqrt(var_samp(wa - wb) FILTER (WHERE pos = 1) / sum(pos) + var_samp(wa - wb) FILTER (WHERE pos = 0) / sum(1 - pos)) AS std_error
+  FROM w GROUP BY model_a, model_b
+)
+SELECT model_a, model_b, rows, positives, auc_a, auc_b, auc_a - auc_b AS difference, std_error,
+       CASE WHEN std_error >= 1e-12 THEN (auc_a - auc_b) / std_error END AS z
+FROM g"""
+
+
+def blend_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one score per customer, learned from all stored runs, that ranks customers better than any of them."""
+    scores = read_table(spark, data_dir, "model_scores").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    blended = blend_scores(scores.dropDuplicates(["id", "model"]), read_table(spark, data_dir, "insurance"))
+    return write_table(blended, output_path(spark, f"blended_scores/{dataset_key(data_dir)}", out_dir))

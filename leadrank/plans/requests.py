@@ -27,7 +27,7 @@ def clean_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DISTINCT = "r AS (SELECT DISTINCT request_id, received_at, sent_at, body FROM score_requests)"
-_ELEMENTS = f"""{_DISTINCT},
+ELEMENTS_CTE = f"""{_DISTINCT},
 p AS (
   SELECT request_id, received_at, body,
          CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty'
@@ -48,16 +48,16 @@ e AS (
 o AS (SELECT * FROM e WHERE json_type(rec) = 'OBJECT')"""
 
 
-def _field_sql(name: str, typ: str) -> str:
+def field_sql(name: str, typ: str) -> str:
     text = f"json_extract_string(rec, '$.\"{name}\"')"
     if typ == "string":
         return f"{text} AS {name}"
     return f"TRY_CAST({text} AS {'BIGINT' if typ == 'bigint' else 'DOUBLE'}) AS {name}"
 
 
-PARSE_REQUEST_RECORDS_SQL = f"""WITH {_ELEMENTS}
+PARSE_REQUEST_RECORDS_SQL = f"""WITH {ELEMENTS_CTE}
 SELECT request_id, CAST(i AS INTEGER) AS record_index, received_at,
-       {', '.join(_field_sql(n, t) for n, t in RECORD_FIELDS)}
+       {', '.join(field_sql(n, t) for n, t in RECORD_FIELDS)}
 FROM o"""
 
 
@@ -88,7 +88,7 @@ def request_payload_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-REQUEST_PAYLOAD_AUDIT_SQL = f"""WITH {_ELEMENTS},
+REQUEST_PAYLOAD_AUDIT_SQL = f"""WITH {ELEMENTS_CTE},
 d AS (SELECT request_id, count(*) AS delivered FROM score_requests GROUP BY request_id),
 c AS (
   SELECT request_id, count(*) AS records,

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from leadrank.plans import evaluation, extract, monitoring, preparation, profiling, requests
+from leadrank.plans import evaluation, extract, monitoring, preparation, profiling, refresh, requests
 from tests.helpers import assert_same, duck, scale_dir
 
 JOBS = {
@@ -61,6 +61,8 @@ JOBS = {
     "repeated_stratified_folds": (preparation.repeated_stratified_folds, preparation.REPEATED_STRATIFIED_FOLDS_SQL),
     "parse_request_records": (requests.parse_request_records, requests.PARSE_REQUEST_RECORDS_SQL),
     "request_payload_audit": (requests.request_payload_audit, requests.REQUEST_PAYLOAD_AUDIT_SQL),
+    "compare_model_runs": (evaluation.compare_model_runs, evaluation.COMPARE_MODEL_RUNS_SQL),
+    "refresh_customer_table": (refresh.refresh_customer_table, refresh.REFRESH_CUSTOMER_TABLE_SQL),
     "source_table_audit": (monitoring.source_table_audit, monitoring.SOURCE_TABLE_AUDIT_SQL),
     "request_input_drift": (monitoring.request_input_drift, monitoring.REQUEST_INPUT_DRIFT_SQL),
     "score_calibration": (monitoring.score_calibration, monitoring.SCORE_CALIBRATION_SQL),
