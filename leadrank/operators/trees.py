@@ -45,6 +45,12 @@ class Summary:
     def where(self, keep: np.ndarray) -> "Summary":
         return Summary(self.bins[:, keep], self.rows[keep], self.positives[keep], self.part[keep])
 
+    def merged(self) -> "Summary":
+        """All parts as one: combinations of bins that several parts hold become one cell."""
+        bins, cell = np.unique(self.bins, axis=1, return_inverse=True)
+        rows, positives = (np.bincount(cell.ravel(), x, bins.shape[1]) for x in (self.rows, self.positives))
+        return Summary(bins, rows, positives, np.zeros(bins.shape[1], np.int64))
+
 
 @dataclass
 class Tree:
@@ -114,6 +120,25 @@ def boost(data: Summary, rounds: int, depth: int, rate: float, penalty: float) -
         yield tree, start
 
 
+def stumps(data: Summary, rounds: int) -> Iterator[Tree]:
+    """Trees with one question each, by real AdaBoost: a side's value is half the log odds of its weighted positive rows."""
+    margin = np.zeros(len(data.rows))
+    for _ in range(rounds):
+        positives, negatives = data.positives * np.exp(-margin), (data.rows - data.positives) * np.exp(margin)
+        tree, side, _ = grow(data.bins, positives, positives + negatives, 1)
+        share = np.clip(tree.leaves, 1e-15, 1 - 1e-15)
+        tree.leaves = 0.5 * np.log(share / (1 - share))
+        margin += tree.leaves[side]
+        yield tree
+
+
+def forest(data: Summary, trees: int, depth: int, columns: int, random: np.random.Generator) -> Iterator[Tree]:
+    """Trees on resampled rows; every node chooses among ``columns`` columns drawn for it."""
+    for _ in range(trees):
+        drawn = random.poisson(data.positives).astype(float)
+        yield grow(data.bins, drawn, drawn + random.poisson(data.rows - data.positives), depth, allow=some_columns(columns, random))[0]
+
+
 def log_loss(data: Summary, margin: np.ndarray) -> float:
     """Mean log loss of the rows behind the cells."""
     wrong = data.positives * np.logaddexp(0, -margin) + (data.rows - data.positives) * np.logaddexp(0, margin)

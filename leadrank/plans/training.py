@@ -9,9 +9,11 @@ source folder, so the batch, JSON and streaming scorers apply the same model.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,10 @@ from leadrank.operators import splits as S
 from leadrank.operators.customers import labelled
 from leadrank.operators.features import MODEL_FEATURES, FeatureState, feature_stage
 from leadrank.operators.knn import knn_score as knn
-from leadrank.operators.models import IMPUTED, classifier_pipeline, propensity_pipeline, with_label
+from leadrank.operators.logistic import Fit, fit_many
+from leadrank.operators.models import ADABOOST_ROUNDS, IMPUTED, LOGISTIC_C, RANDOM_FOREST, propensity_pipeline, with_label
 from leadrank.operators.ranking import rank_by_score
-from leadrank.operators.trees import Summary, grow, random_cuts, side_by_side, summarise
+from leadrank.operators.trees import Summary, Tree, boost, forest, grow, random_cuts, side_by_side, stumps, summarise
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.profiling import clean_customers
 from leadrank.sources.state import latest, output_path, output_root, register, write_table
@@ -38,6 +41,7 @@ KNN_NEIGHBOURS = 7
 CV_NEIGHBOURS = 5
 CV_FOLDS = 5
 CV_SEED = 7
+CV_BOOSTED_TREES = {"rounds": 100, "depth": 6, "rate": 0.1, "penalty": 3.0}
 PARALLEL_FITS = 4
 #: The ensemble that ranks attributes; its trees are dealt out to so many tasks.
 RANDOM_TREES, RANDOM_TREE_DEPTH, RANDOM_TREE_TASKS = 100, 8, 20
@@ -245,33 +249,32 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean precision, recall and F1 at 30% over five stratified folds of the training part, per model."""
+    """Mean precision, recall and F1 at 30% over five stratified folds of the training part, per model.
+
+    The rows are prepared once for each fold, by the feature state of the other folds, and stay together in one table.  All
+    tree models of all folds then grow side by side on one summary of it, and the linear models move together.
+    """
     train, _ = _parts(labelled_split(spark, data_dir))
     folded = S.stratified_folds(train, CV_FOLDS, CV_SEED).checkpoint(eager=True)
-    # the feature state of a fold is fitted once and shared by its models
     prepare = Pipeline(stages=[FeatureState(), Imputer(inputCols=MODEL_FEATURES, outputCols=IMPUTED, strategy="mean")])
 
-    def prepared(f: int) -> tuple[DataFrame, DataFrame]:
-        state = prepare.fit(folded.where(F.col("fold") != f))
-        rows = state.transform(folded).select("id", "response", "label", "fold", *IMPUTED).checkpoint(eager=True)
-        return rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-
-    def run(f: int, name: str) -> DataFrame:
-        fit_rows, held = parts[f]
-        if name == "knn":
-            scores = knn(fit_rows.select("id", "response", *IMPUTED), held.select("id", "response", *IMPUTED), IMPUTED, CV_NEIGHBOURS)
-            scored = held.select("id", "response").join(scores, "id", "left")
-        else:
-            scored = _scored(classifier_pipeline(name).fit(fit_rows), held)
-        return scored.withColumns({"model": F.lit(name), "fold": F.lit(f)}).checkpoint(eager=True)
-
-    models = ("knn", "logistic", "random_forest", "adaboost", "boosted_trees")
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:  # the fits are many short Spark jobs
+    def prepared(f: int) -> DataFrame:
+        rows = prepare.fit(folded.where(F.col("fold") != f)).transform(folded)
+        return rows.select("id", "response", "label", "fold", F.lit(f).alias("repeat"), *IMPUTED).checkpoint(eager=True)
+
+    def nearest(f: int) -> DataFrame:
+        own = parts[f].select("id", "response", "fold", *IMPUTED)
+        held = own.where(F.col("fold") == f)
+        scores = knn(own.where(F.col("fold") != f).drop("fold"), held.drop("fold"), IMPUTED, CV_NEIGHBOURS)
+        return held.select("id", "response", "fold").join(scores, "id", "left").withColumn("model", F.lit("knn")).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:  # short Spark jobs that leave cores idle
         parts = list(pool.map(prepared, range(CV_FOLDS)))
-        runs = list(pool.map(lambda fold_and_name: run(*fold_and_name), [(f, name) for name in models for f in range(CV_FOLDS)]))
-    scored = runs[0]
-    for r in runs[1:]:
-        scored = scored.unionByName(r)
+        rows = reduce(DataFrame.unionByName, parts)
+        neighbours = pool.map(nearest, range(CV_FOLDS))
+        scored = _cross_scored(rows)
+        for one in neighbours:
+            scored = scored.unionByName(one.select(*scored.columns))
     at = M.metrics_at_k(rank_by_score(scored, ["model", "fold"]), ["model", "fold"], k=K)
     return at.groupBy("model").agg(
         F.count(F.lit(1)).cast("int").alias("folds"),
@@ -279,3 +282,44 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("recall_at_k").alias("recall_at_k"),
         F.avg(F.coalesce("f1_at_k", F.lit(0.0))).alias("f1_at_k"),
     )
+
+
+def _cross_scored(rows: DataFrame) -> DataFrame:
+    """Held-out rows with a score of the linear and each tree model: model, fold, id, response, score.
+
+    ``repeat`` is the fold that a row's preparation left out.  Scores are margins or votes; only their order counts.
+    """
+    blocks, edges = summarise(rows.withColumn("part", F.col("repeat") * CV_FOLDS + F.col("fold")), IMPUTED, "label", "part")
+    grown = {
+        "boosted_trees": lambda data, f: (tree for tree, _ in boost(data, **CV_BOOSTED_TREES)),
+        "random_forest": lambda data, f: forest(data, RANDOM_FOREST["numTrees"], RANDOM_FOREST["maxDepth"], 2, np.random.default_rng([CV_SEED, f])),
+        "adaboost": lambda data, f: stumps(data, ADABOOST_ROUNDS),
+    }
+    points = [(name, f) for name in grown for f in range(CV_FOLDS)]
+
+    def run(fit: int, data: Summary) -> pd.DataFrame:
+        name, f = points[fit]
+        own = data.where((data.part // CV_FOLDS == f) & (data.part % CV_FOLDS != f)).merged()
+        trees = [[t.column.tolist(), t.cut.tolist(), t.leaves.tolist()] for t in grown[name](own, f)]
+        return pd.DataFrame({"name": [name], "fold": [f], "trees": [json.dumps(trees)]})
+
+    found = side_by_side(blocks, len(points), run, "name string, fold int, trees string").collect()
+    models = {(r["name"], r["fold"]): [Tree(*map(np.array, t)) for t in json.loads(r["trees"])] for r in found}
+    weights = fit_many(rows, IMPUTED, [Fit(LOGISTIC_C, f, f) for f in range(CV_FOLDS)])
+    names, cuts = [*grown, "logistic"], [np.array(edges[c], float) for c in IMPUTED]
+
+    @F.pandas_udf("array<double>")
+    def scores(fold: pd.Series, *values: pd.Series) -> pd.Series:
+        x = np.stack([v.to_numpy(float) for v in values])
+        bins = np.stack([np.searchsorted(e, v) for e, v in zip(cuts, x)])
+        out = np.zeros((len(fold), len(names)))
+        for f in fold.unique():
+            own = (fold == f).to_numpy()
+            for i, name in enumerate(grown):
+                out[own, i] = sum(tree.leaves[tree.leaf_of(bins[:, own])] for tree in models[name, f])
+            out[own, -1] = x[:, own].T @ weights[:-1, f] + weights[-1, f]
+        return pd.Series(list(out))
+
+    held = rows.where(F.col("fold") == F.col("repeat")).withColumn("scores", scores("fold", *IMPUTED))
+    each = F.explode(F.arrays_zip(F.array(*map(F.lit, names)).alias("model"), F.col("scores").alias("score"))).alias("s")
+    return held.select("id", "response", "fold", each).select("s.model", "fold", "id", "response", "s.score")

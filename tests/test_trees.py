@@ -113,3 +113,19 @@ def test_searches_report_every_grid_point(spark, monkeypatch):
     for found in (forest, linear):
         assert found.best.sum() == 1 and found.mean_accuracy.between(0.8, 1).all()
         assert found.loc[found.best, "mean_accuracy"].item() == found.mean_accuracy.max()
+
+
+def test_stumps_hold_half_the_log_odds_of_their_sides():
+    data = T.Summary(np.array([[0, 1], [0, 0]]), np.array([10.0, 10.0]), np.array([2.0, 8.0]), np.zeros(2, int))
+    first, second = T.stumps(data, 2)
+    assert (first.column[0], first.cut[0]) == (0, 0)
+    assert first.leaves == pytest.approx([0.5 * np.log(0.25), 0.5 * np.log(4)])
+    assert second.leaves == pytest.approx([0, 0], abs=1e-9)  # both sides are now even
+
+
+def test_cross_validation_compares_five_models_on_the_same_folds(spark):
+    got = {r["model"]: r for r in training.cross_validate_models(spark, scale_dir("sf0.001")).collect()}
+    assert set(got) == {"knn", "logistic", "random_forest", "adaboost", "boosted_trees"}
+    for name, r in got.items():
+        assert r["folds"] == 5 and all(0 <= r[c] <= 1 for c in ("precision_at_k", "recall_at_k", "f1_at_k"))
+        assert name == "knn" or r["precision_at_k"] > 0.16  # about 12% of the customers respond
