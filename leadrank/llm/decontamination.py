@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.llm.store import table
+from leadrank.llm.store import table, written
 from leadrank.llm.text import ALPHANUMERIC, U64, mix, small_batches, words
 
 WINDOW = 10
@@ -162,6 +162,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         F.expr("cast(array() as array<bigint>)").alias("items"),
     )
     for k in range(blocks):
+        if k:  # the tables of one block are gone before those of the next are built
+            out = written(out, "passages")
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
         patterns = compile_patterns(block.column("text"), block.column("item_id").to_numpy(), window)
         out = out.mapInArrow(_scan(patterns), out.schema)

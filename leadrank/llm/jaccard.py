@@ -29,7 +29,7 @@ from leadrank.llm.text import U64, distinct_sets, mix, shingles, small_batches,
 
 SHINGLE = 5
 PERCENT = 80
-#: Shingles that one search task holds at most; larger groups of candidates are cut into parts that meet in pairs.
+#: Shingles of a group that one search task holds of each side; larger groups of candidates are cut into parts.
 GROUP_SHINGLES = 3_000_000
 #: Frequencies are told apart up to this many sets.
 MANY = 4096
@@ -248,30 +248,76 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         narrow=True,
     )
     groups = written(_candidate_groups(docs, sets, size, percent).join(sets, "set_id"), "candidate-groups", narrow=True)
-    parts = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts"))
-    members = groups.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    members = groups.select("doc_id", "set_id", "group", "n_shingles")
+    return _labelled(profile, components(_links(docs, members, size, percent)))
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all linked sets among ``members``: doc_id, set_id, group and n_shingles.
+
+    A group that is too large for one task is cut into parts, and each part is searched alone.  Such groups are mostly
+    copies of one text, so nearly all sets of a part then hang together.  One set for each part ties these clusters up.
+    Only sets outside the largest cluster of their group still have to meet the other parts.
+    """
+    parts = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts"))
+    dealt = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    cell = lambda one, two, side: F.struct(*[c.cast("int").alias(n) for c, n in ((one, "one"), (two, "two"), (side, "side"))])
+    none = F.lit(0)
+    links = _searched(docs, dealt.withColumn("cells", F.array(cell(F.col("part"), none, none))), size, percent)
+    large = parts.where("parts > 1")
+    if large.isEmpty():
+        return links
+    links = written(links, "links-within-parts", narrow=True)
+    dealt = written(dealt.where("parts > 1"), "large-groups", narrow=True)
+
+    def clustered(links: DataFrame) -> DataFrame:
+        roots = components(links).select(F.col("node").alias("set_id"), "root")
+        return dealt.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+
+    largest = F.max(F.struct("n", "root", "doc_id", "set_id")).alias("m")
+    sizes = lambda rows, keys: rows.groupBy(*keys, "root").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "set_id")).alias("one")).select(
+        *keys, "root", "n", "one.doc_id", "one.set_id"
+    )
+    heads = sizes(clustered(links), ["group", "part"]).groupBy("group", "part").agg(largest).select("group", "part", "m.doc_id", "m.set_id")
+    tied = _searched(docs, heads.withColumn("cells", F.array(cell(none, none, F.col("part")))), size, percent)
+    links = written(links.unionByName(tied), "links-of-clusters", narrow=True)
+
+    now = written(clustered(links), "clusters", narrow=True)
+    main = sizes(now, ["group"]).groupBy("group").agg(largest).select("group", F.col("m.root").alias("main"))
+    now = now.join(main, "group").withColumn("apart", F.col("root") != F.col("main"))
+    # sets outside the largest cluster visit every other part, as many at a time as a task can hold
+    visits = now.where("apart").groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("turns"))
+    now = now.join(visits, "group")
+    at_home = F.transform(F.sequence(none, F.col("turns") - 1), lambda turn: cell(F.col("part"), turn, none))
+    turn = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("turns"))
+    others = F.filter(F.sequence(none, F.col("parts") - 1), lambda p: p != F.col("part"))
+    visiting = F.when(F.col("apart"), F.transform(others, lambda p: cell(p, turn, F.lit(1))))
+    cells = F.concat(at_home, F.coalesce(visiting, F.array().cast("array<struct<one:int,two:int,side:int>>")))
+    return links.unionByName(_searched(docs, now.withColumn("cells", cells), size, percent))
+
+
+def _searched(docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the sets that share a cell of their group; ``cells`` says which ones each set enters, and on which side."""
+    held = "group long, set_id long, cells array<struct<one:int,two:int,side:int>>"
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found, bounds, _, ids = _sets(batch, size)
-            held = pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            rows = pa.record_batch([*(batch.column(c) for c in ("group", "set_id", "part", "parts")), held], ["group", "set_id", "part", "parts", "tokens"])
-            yield rows.filter(pa.array(ids == batch.column("set_id").to_numpy()))  # another text may bear the same doc_id
+            tokens_ = pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            out = pa.record_batch([*(batch.column(c) for c in ("group", "set_id", "cells")), tokens_], ["group", "set_id", "cells", "tokens"])
+            yield out.filter(pa.array(ids == batch.column("set_id").to_numpy()))  # another text may bear the same doc_id
 
     cells = (
-        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", groups.select("doc_id"))
-        .join(members.select("doc_id", "group", "set_id", "part", "parts"), "doc_id")
+        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", rows.select("doc_id"))
+        .join(rows.select("doc_id", "group", "set_id", "cells"), "doc_id")
         .drop("doc_id")
-        .mapInArrow(tokens, "group long, set_id long, part int, parts int, tokens binary")
-    )
-    cells = (
-        cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("group", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "set_id", "part", "tokens")
+        .mapInArrow(tokens, f"{held}, tokens binary")
+        .select("group", "set_id", "tokens", F.explode("cells").alias("cell"))
+        .select("group", "cell.one", "cell.two", "set_id", "cell.side", "tokens")
         .repartition("group", "one", "two")
         .sortWithinPartitions("group", "one", "two")
     )
-    links = cells.mapInArrow(_search(percent), "a long, b long")
-    return _labelled(profile, components(links))
+    return cells.mapInArrow(_search(percent), "a long, b long")
 
 
 def _labelled(profile: DataFrame, linked: DataFrame) -> DataFrame:

@@ -83,6 +83,31 @@ def test_search_in_two_parts_finds_links_between_them():
     assert jaccard.search_links(sets, np.zeros(4)) == [(1, 0), (3, 2)]
 
 
+def test_near_duplicates_of_groups_larger_than_a_task(spark, monkeypatch):
+    """Chains, copies and strays that share a passage, with room for only a few sets in each search."""
+    base, draw, rows = prose(60).split(), random.Random(5), []
+    for i in range(120):
+        w = list(base)
+        if i % 3 == 0:  # near copies, a few words off
+            w[draw.randrange(60)] = f"own{i}"
+        elif i % 3 == 1:  # each some words further from the text
+            w[: i // 6] = [f"new{k}" for k in range(i // 6)]
+        else:
+            w[i % 40 :] = [f"far{i % 7}x{k}" for k in range(60 - i % 40)]
+        rows.append((i, " ".join(w)))
+    sets = [{tuple(t.lower().split()[k : k + 5]) for k in range(56)} for _, t in rows]
+    root = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if root[i] != root[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert 3 < len(set(root)) < 110
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for room in (700, 5000, 3_000_000):
+        monkeypatch.setattr(jaccard, "GROUP_SHINGLES", room)
+        assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_benchmark_passages_match_plain_search(spark, docs, texts, monkeypatch):
     items = [(1, " ".join(texts[1].split()[5:30])), (2, "ONE"), (10, texts[3]), (3, None), (None, texts[1]), (4, "!?"), (5, prose(15)), (6, "one two")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
