@@ -126,7 +126,8 @@ def stumps(data: Summary, rounds: int) -> Iterator[Tree]:
     for _ in range(rounds):
         positives, negatives = data.positives * np.exp(-margin), (data.rows - data.positives) * np.exp(margin)
         tree, side, _ = grow(data.bins, positives, positives + negatives, 1)
-        share = np.clip(tree.leaves, 1e-15, 1 - 1e-15)
+        held = np.bincount(side, minlength=2) > 0
+        share = np.where(held, np.clip(tree.leaves, 1e-15, 1 - 1e-15), 0.5)  # a side without rows adds nothing
         tree.leaves = 0.5 * np.log(share / (1 - share))
         margin += tree.leaves[side]
         yield tree
