@@ -129,3 +129,13 @@ def test_cross_validation_compares_five_models_on_the_same_folds(spark):
     for name, r in got.items():
         assert r["folds"] == 5 and all(0 <= r[c] <= 1 for c in ("precision_at_k", "recall_at_k", "f1_at_k"))
         assert name == "knn" or r["precision_at_k"] > 0.16  # about 12% of the customers respond
+
+
+def test_bins_are_halved_until_the_summary_fits(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(i), float(i % 2)) for i in range(256)], "a double, label double")
+    monkeypatch.setattr(T, "CELLS", 20)
+    blocks, edges = T.summarise(rows, ["a"], "label")
+    read = lambda i, d: pd.DataFrame({"bin": d.bins[0].astype(int), "rows": d.rows})
+    cells = dict(map(tuple, T.side_by_side(blocks, 1, read, "bin int, rows double").collect()))
+    want = np.bincount(np.searchsorted(edges["a"], np.arange(256.0)))
+    assert 10 < len(cells) <= 20 and [cells[i] for i in range(len(cells))] == list(want)
