@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from leadrank.operators import logistic
+from leadrank.operators import splits as S
 from leadrank.operators import trees as T
 from leadrank.operators.models import PenalizedLogistic, propensity_pipeline
 from leadrank.plans import training, tuning
@@ -131,6 +132,31 @@ def test_cross_validation_compares_five_models_on_the_same_folds(spark):
         assert name == "knn" or r["precision_at_k"] > 0.16  # about 12% of the customers respond
 
 
+def test_repeats_that_share_their_rows(spark):
+    """Rows that are there once, with a fold for each repeat, give the same folds, cells and linear models as repeated rows."""
+    random = np.random.default_rng(5)
+    data = [(i, float(random.integers(0, 2)), float(random.normal()), float(random.normal())) for i in range(300)]
+    df = spark.createDataFrame(data, "id long, label double, a double, b double")
+    folds = ["fold_0", "fold_1"]
+    once = S.with_repeated_folds(df, 3, 2, 1, label="label").cache()
+    repeated = S.repeated_stratified_folds(df, 3, 2, 1, label="label").cache()
+    assert once.count() == 300
+    dealt = {(r["id"], k): r[c] for r in once.collect() for k, c in enumerate(folds)}
+    assert dealt == {(r["id"], r["repeat"]): r["fold"] for r in repeated.collect()}
+
+    fits = [logistic.Fit(1.0, r, f) for r in range(2) for f in range(3)]
+    weights = logistic.fit_many(once, ["a", "b"], fits, folds)
+    assert weights == pytest.approx(logistic.fit_many(repeated, ["a", "b"], fits), abs=1e-9)
+    assert list(logistic.accuracies(once, ["a", "b"], fits, weights, folds)) == list(logistic.accuracies(repeated, ["a", "b"], fits, weights))
+
+    count = lambda i, d: pd.DataFrame({"part": d.part, "bins": [str(b) for b in d.bins.T.tolist()], "rows": d.rows, "positives": d.positives})
+    found = []
+    for rows, part in ((once, F.array("fold_0", F.col("fold_1") + 3)), (repeated, F.col("repeat") * 3 + F.col("fold"))):
+        blocks, _ = T.summarise(rows.withColumn("part", part), ["a", "b"], "label", "part", 8)
+        found.append(sorted(map(tuple, T.side_by_side(blocks, 1, count, "part int, bins string, rows double, positives double").collect())))
+    assert found[0] == found[1] and sum(r[2] for r in found[0]) == 600
+
+
 def test_bins_are_halved_until_the_summary_fits(spark, monkeypatch):
     rows = spark.createDataFrame([(float(i), float(i % 2)) for i in range(256)], "a double, label double")
     monkeypatch.setattr(T, "CELLS", 20)
