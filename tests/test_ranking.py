@@ -144,3 +144,19 @@ def test_single_places_equal_the_full_ranking(spark, monkeypatch):
             want.add((model, row[1]))
             assert got[(model, row[1])] == row[1:5]
     assert set(got) == want
+
+
+def test_large_score_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    """The rows that one task joins and orders stay few, and the ranking stays the same."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scores = spark.range(4000).selectExpr("'m' AS model", "id", "(id * 7919) % 1009 / 1009D AS score")
+    answers = spark.range(4000).selectExpr("id", "cast(id % 3 = 0 AS double) AS response")
+    ranked = lambda: sorted(map(tuple, M.ranked_labelled_scores(scores, answers).select("id", "rank", "hits", "hits_total").collect()))
+    want = ranked()
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert M.labelled_scores(scores, answers).rdd.getNumPartitions() == 40 > usual
+        assert ranked() == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
