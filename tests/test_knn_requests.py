@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadrank.operators import knn
 from leadrank.operators.knn import knn_score
 from leadrank.sources.requests import parse_records, with_parsed_body
 
@@ -37,6 +38,23 @@ def test_knn_matches_brute_force_with_ties_and_a_hot_spot(spark, levels):
         assert got[q] == pytest.approx(v), q
 
 
+def _many_cells(spark, monkeypatch, approximate):
+    """Scores of clustered queries in many small cells, some of them shared by several tasks, and the exact ones."""
+    monkeypatch.setattr(knn, "CELL_ROWS", 100)
+    monkeypatch.setattr(knn, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(1)
+    ref = [(i, float(x), float(np.exp(y)), int(x > 0)) for i, (x, y) in enumerate(rng.normal(size=(1500, 2)))]
+    qry = [(i, float(x / 4), float(np.exp(y))) for i, (x, y) in enumerate(rng.normal(size=(300, 2)))]
+    rdf = spark.createDataFrame(ref, "id long, a double, b double, response long")
+    found = knn_score(rdf, spark.createDataFrame(qry, "id long, a double, b double"), ["a", "b"], 5, approximate=approximate)
+    return {r["id"]: r["score"] for r in found.collect()}, _brute(ref, qry, 5)
+
+
+def test_queries_find_neighbours_in_other_small_cells(spark, monkeypatch):
+    got, want = _many_cells(spark, monkeypatch, False)
+    assert got == pytest.approx(want)
+
+
 # Payloads below are made up for the test.
 BODIES = [
     (1, '{"id": 5, "gender": "Male", "age": "34", "vintage": 10, "id.1": 5, "response": 1}'),
