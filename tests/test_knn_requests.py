@@ -55,6 +55,12 @@ def test_queries_find_neighbours_in_other_small_cells(spark, monkeypatch):
     assert got == pytest.approx(want)
 
 
+def test_approximate_search_in_small_cells_hardly_differs(spark, monkeypatch):
+    got, want = _many_cells(spark, monkeypatch, True)
+    assert set(got) == set(want)
+    assert np.mean([abs(got[q] - v) < 1e-9 for q, v in want.items()]) >= 0.9
+
+
 # Payloads below are made up for the test.
 BODIES = [
     (1, '{"id": 5, "gender": "Male", "age": "34", "vintage": 10, "id.1": 5, "response": 1}'),
