@@ -165,3 +165,23 @@ def test_bins_are_halved_until_the_summary_fits(spark, monkeypatch):
     cells = dict(map(tuple, T.side_by_side(blocks, 1, read, "bin int, rows double").collect()))
     want = np.bincount(np.searchsorted(edges["a"], np.arange(256.0)))
     assert 10 < len(cells) <= 20 and [cells[i] for i in range(len(cells))] == list(want)
+
+
+def test_leaves_and_splits_of_a_large_summary_match_plain_sums():
+    random = np.random.default_rng(5)
+    bins = random.integers(0, 12, (3, 20_000)).astype(np.uint8)
+    positive = (random.random(bins.shape[1]) < (bins[0] + bins[1] * (bins[2] > 5)) / 30).astype(float)
+    rows = np.ones(bins.shape[1])
+    tree, leaf, _ = T.grow(bins, positive, rows, 4)
+    node = np.zeros(bins.shape[1], int)
+    worth = lambda side: positive[side].sum() ** 2 / side.sum() if side.any() else 0.0
+    for level in range(4):
+        for n in range(1 << level):
+            own, i = node == n, (1 << level) - 1 + n
+            gains = {(c, t): worth(own & (bins[c] <= t)) + worth(own & (bins[c] > t)) for c in range(3) for t in range(12)}
+            assert gains[tree.column[i], tree.cut[i]] == pytest.approx(max(gains.values()))
+        first = (1 << level) - 1 + node
+        node = 2 * node + (bins[tree.column[first], np.arange(len(node))] > tree.cut[first])
+    assert (leaf == node).all() and (tree.leaf_of(bins) == node).all()
+    assert tree.reached.shape == (3, 256)  # a leaf takes one look-up for each column
+    assert tree.leaves == pytest.approx(np.bincount(node, positive, 16) / np.bincount(node, minlength=16))
