@@ -160,3 +160,13 @@ def test_large_score_tables_are_dealt_to_more_tasks(spark, monkeypatch):
         assert ranked() == want
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_parts_of_large_score_tables_are_not_merged(spark, monkeypatch):
+    """Merged parts would grow with the table, and with them what one task holds."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 1000)
+    scores = spark.range(4000).selectExpr("'m' AS model", "id", "(id * 7919) % 1009 / 1009D AS score")
+    answers = spark.range(4000).selectExpr("id", "cast(id % 3 = 0 AS long) AS response")
+    assert M.labelled_scores(scores, answers).rdd.getNumPartitions() == usual
+    assert M.ranked_labelled_scores(scores, answers).rdd.getNumPartitions() == usual
