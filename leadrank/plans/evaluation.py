@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadrank.operators import metrics as M
 from leadrank.operators.blend import blend_scores
-from leadrank.operators.ranking import rank_by_score, rows_at
+from leadrank.operators.ranking import dealt, rank_by_score, rows_at
 from leadrank.plans.extract import dataset_key
 from leadrank.plans.sql import RANKED_SCORES_CTE
 from leadrank.sources.state import output_path, write_table
@@ -428,5 +428,6 @@ FROM g"""
 def blend_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one score per customer, learned from all stored runs, that ranks customers better than any of them."""
     scores = read_table(spark, data_dir, "model_scores").where(F.col("score").isNotNull() & ~F.isnan("score"))
-    blended = blend_scores(scores.dropDuplicates(["id", "model"]), read_table(spark, data_dir, "insurance"))
+    once = dealt(scores, scores.count(), "id").dropDuplicates(["id", "model"])
+    blended = blend_scores(once, read_table(spark, data_dir, "insurance"))
     return write_table(blended, output_path(spark, f"blended_scores/{dataset_key(data_dir)}", out_dir))

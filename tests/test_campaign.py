@@ -7,10 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from leadrank.operators import ranking
 from leadrank.operators.blend import blend_scores
 from leadrank.operators.customers import refreshed_customers
 from leadrank.operators.explain import shapley_values, typical_values
 from leadrank.operators.metrics import compare_pairs, roc_auc
+from leadrank.plans.evaluation import blend_model_scores
 
 
 def test_typical_values(spark):
@@ -69,6 +71,17 @@ def test_blend_beats_each_model_and_never_sees_the_own_answer(spark):
     assert next(r for r in blend_scores(scores, table(answers)).collect() if r["id"] == 7)["score"] == got[7]["score"]
 
 
+def test_blend_of_large_tables_keeps_its_parts(spark, monkeypatch, tmp_path):
+    """Merged parts would grow with the table, and with them what one task holds."""
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 1000)
+    spark.range(4000).selectExpr("id", "'m' AS model", "(id * 7919) % 1009 / 1009D AS score").write.parquet(str(tmp_path / "model_scores.parquet"))
+    answers = "id", "0L AS previously_insured", "1D AS annual_premium", "1L AS vintage", "cast(id % 3 = 0 AS long) AS response"
+    spark.range(4000).selectExpr(*answers).write.parquet(str(tmp_path / "insurance.parquet"))
+    blended = blend_model_scores(spark, str(tmp_path), str(tmp_path / "out"))
+    assert blended.count() == 4000
+    assert len(blended.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_blend_without_answers_or_scores(spark):
     scores = spark.createDataFrame([(1, "a", 0.2), (2, "a", 0.9)], "id long, model string, score double")
     nobody = spark.createDataFrame([], "id long, response long")
