@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from leadrank.operators import metrics as M
-from leadrank.operators.models import propensity_pipeline
+from leadrank.operators.models import AdaBoostStumps, propensity_pipeline
 from leadrank.plans import training as T
 from leadrank.plans.profiling import clean_customers
 from tests.helpers import scale_dir
@@ -71,3 +71,19 @@ def test_feature_importance_laws(spark):
     values = [r["importance"] for r in rows]
     assert all(v >= 0 for v in values) and values == sorted(values, reverse=True)
     assert {"vehicle_damage", "previously_insured"} & {r["feature"] for r in rows[:3]}
+
+
+def test_adaboost_rounds_pass_over_counts_of_equal_rows(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 4D AS a", "id % 3D AS b", "cast(id % 4 = 0 OR id % 7 = 0 AS double) AS label")
+    kept, whole = [], type(rows).checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        kept.append(whole(df, *args, **kwargs))
+        return kept[-1]
+
+    monkeypatch.setattr(type(rows), "checkpoint", checkpoint)
+    model = AdaBoostStumps(inputCols=["a", "b"], rounds=3).fit(rows)
+    assert [k.count() for k in kept] == [rows.distinct().count()]
+    scores = {r["a"]: r["score"] for r in model.transform(rows).collect()}
+    # the first stump holds all that the columns tell: a = 0 is always positive, the others in one case of seven
+    assert scores[0.0] > 0.99 and all(scores[a] == pytest.approx(1 / 7, abs=0.02) for a in (1.0, 2.0, 3.0))
