@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from leadrank.operators import knn
 from leadrank.operators.knn import knn_score
 from leadrank.sources.requests import parse_records, with_parsed_body
+from leadrank.sources.state import stored
 
 
 def _brute(ref, qry, k):
@@ -55,6 +56,22 @@ def test_queries_find_neighbours_in_other_small_cells(spark, monkeypatch):
     assert got == pytest.approx(want)
 
 
+def test_search_writes_no_copy_of_the_references(spark, monkeypatch):
+    written = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(knn, "stored", counted)
+    ref = spark.range(2000).selectExpr("id", "double(id % 50) a", "double(id % 7) b", "id % 2 response")
+    got = knn_score(ref, spark.createDataFrame([(1, 3.0, 3.0)], "id long, a double, b double"), ["a", "b"], 3).collect()
+    # ids 3, 353 and 703 lie exactly there
+    assert [tuple(r) for r in got] == [(1, 1.0)]
+    assert sum(written) < 10
+
+
 def test_approximate_search_in_small_cells_hardly_differs(spark, monkeypatch):
     got, want = _many_cells(spark, monkeypatch, True)
     assert set(got) == set(want)
