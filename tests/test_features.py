@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from leadrank.functions.labels import normalize_damage, normalize_gender, normalize_vehicle_age
 from leadrank.functions.numeric import safe_ratio
 from leadrank.operators import splits as S
+from leadrank.operators.customers import clean_customer_table
 from leadrank.operators.features import MODEL_FEATURES, FeatureState, FeatureStateModel, feature_stage
+from leadrank.sources.tables import INSURANCE, USERS, VEHICLE
 
 
 def test_label_variants(spark):
@@ -102,3 +104,14 @@ def test_stratified_folds_are_balanced(spark):
     a = {r["id"]: r["fold"] for r in rep.where("repeat = 0").collect()}
     b = {r["id"]: r["fold"] for r in rep.where("repeat = 1").collect()}
     assert a != b
+
+
+def test_customer_table_counts_repeated_rows_without_sorting_text(spark):
+    # customers made up for the test
+    users = spark.createDataFrame([(1, " male", 30, 1.0, 2.0)] * 2 + [(2, "?", 40, 1.0, 2.0)], USERS)
+    insurance = spark.createDataFrame([(1, 0, 100.0, 10, 1)], INSURANCE)
+    vehicle = spark.createDataFrame([(1, 1, "1-2 year", "YES ")] * 2, VEHICLE)
+    table = clean_customer_table(users, insurance, vehicle)
+    rows = {r["id"]: (r["gender"], r["vehicle_age"], r["vehicle_damage"]) for r in table.collect()}
+    assert rows == {1: ("Male", "1-2 Year", "Yes"), 2: (None, None, None)}
+    assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
