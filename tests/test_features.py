@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadrank.functions.labels import normalize_damage, normalize_gender, normalize_vehicle_age
-from leadrank.functions.numeric import safe_ratio
+from leadrank.functions.numeric import safe_ratio, seeded_hash
+from leadrank.operators import ranking
 from leadrank.operators import splits as S
 from leadrank.operators.customers import clean_customer_table
 from leadrank.operators.features import MODEL_FEATURES, FeatureState, FeatureStateModel, feature_stage
+from leadrank.sources.state import stored
 from leadrank.sources.tables import INSURANCE, USERS, VEHICLE
 
 
@@ -106,6 +108,27 @@ def test_stratified_folds_are_balanced(spark):
     assert a != b
 
 
+def test_split_is_exact_for_repeated_and_missing_ids_and_writes_rows_once(spark, monkeypatch):
+    written = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(S, "stored", counted)
+    monkeypatch.setattr(ranking, "stored", counted)
+    df = spark.range(1003).selectExpr("id")
+    parts = {r["id"]: r["part"] for r in S.train_validation_split(df, 7, 0.2).collect()}
+    assert written == [1003]
+    first = df.withColumn("h", seeded_hash(7, "id")).orderBy("h", "id").limit(201).collect()
+    assert {i for i, part in parts.items() if part == "validation"} == {r["id"] for r in first}
+    for ids in ([5] * 10, [None] * 10, [None] * 2 + list(range(8)), []):
+        rows = S.train_validation_split(spark.createDataFrame([(i,) for i in ids], "id long"), 7, 0.2).collect()
+        assert [r["part"] for r in rows].count("validation") == len(ids) // 5
+        assert len(rows) == len(ids)
+
+
 def test_customer_table_counts_repeated_rows_without_sorting_text(spark):
     # customers made up for the test
     users = spark.createDataFrame([(1, " male", 30, 1.0, 2.0)] * 2 + [(2, "?", 40, 1.0, 2.0)], USERS)
